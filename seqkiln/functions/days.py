@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Characters trimmed from both ends of a day text before it is parsed.
 TRIM_CHARS = " \t\n\r\x0b\x0c"
 
-# A plain decimal number, optionally signed, with an optional exponent.  Text such as
-# 'NaN', 'Infinity' or an ISO date does not match and so never parses.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a decimal day text may contain once trimmed.  Text with any other
+# character ('NaN', 'Infinity', an ISO date, a '1.5d' suffix, hex) never parses.
+DECIMAL_CHARS = "0123456789+-.eE"
 
 
 def is_finite(x: Column) -> Column:
@@ -20,11 +20,15 @@ def is_finite(x: Column) -> Column:
 def parse_day(text: Column, strict: bool = False) -> Column:
     """Read a day written as decimal text; null for null, empty, non-numeric or infinite text.
 
-    With ``strict=True`` a bad non-null value fails the job instead of becoming null.
+    A cheap character check plus one cast, so the expression stays inside generated
+    code without a regular expression per row.  With ``strict=True`` a bad non-null
+    value fails the job instead of becoming null.
     """
     trimmed = F.btrim(text, F.lit(TRIM_CHARS))
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    value = F.when(is_finite(value), value)
+    number = trimmed.try_cast("double")
+    plain = F.translate(trimmed, DECIMAL_CHARS, "") == F.lit("")
+    # abs(NaN) < inf is false in Spark, so this also rejects NaN and both infinities.
+    value = F.when(plain & (F.abs(number) < F.lit(float("inf"))), number)
     if strict:
         value = F.when(
             text.isNotNull() & value.isNull(),

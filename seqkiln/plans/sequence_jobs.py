@@ -261,18 +261,32 @@ SELECT patient_key, t, t - min(t) OVER (PARTITION BY patient_key) AS offset FROM
 """
 
 
-def _encoded_steps(spark: SparkSession, tables: str, vocab_out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Events with step and token id, and the saved vocabulary (read back from its table)."""
-    events = _clean_distinct(spark, tables)
+def _encoded_steps(
+    spark: SparkSession, tables: str, vocab_out: str | None = None, persist: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Events with step and token id, and the saved vocabulary (read back from its table).
+
+    One exchange on the patient serves the de-duplication, the steps and the nesting.
+    With ``persist`` the de-duplicated events are kept (memory, spilling to disk) so the
+    vocabulary pass and the sequence pass share one scan and one shuffle; the caller
+    unpersists them with :func:`_release` once its output is written.
+    """
+    by_patient = ev.clean_events(_feed(spark, tables)).repartition("patient_key")
+    events = ev.distinct_events(by_patient)
+    if persist:
+        events = events.persist()
     vocab_path = vocab_out or work_path(spark, "vocabulary")
     write_table(vc.build_vocabulary(events), vocab_path)
     vocab = spark.read.parquet(vocab_path)
-    # One exchange on the patient serves the de-duplication, steps and nesting.
-    by_patient = ev.clean_events(_feed(spark, tables)).repartition("patient_key")
-    encoded = vc.encode_tokens(ev.distinct_events(by_patient), vocab, how="inner")
+    encoded = vc.encode_tokens(events, vocab, how="inner")
     return ev.with_step(encoded), vocab
 
 
+def _release(spark: SparkSession, tables: str) -> None:
+    """Drop the persisted events of :func:`_encoded_steps`."""
+    ev.distinct_events(ev.clean_events(_feed(spark, tables)).repartition("patient_key")).unpersist()
+
+
 def step_baskets(spark: SparkSession, tables: str) -> DataFrame:
     """Ids recorded for each patient on each step, ascending, repeats kept."""
     encoded, _ = _encoded_steps(spark, tables)
@@ -410,9 +424,10 @@ def build_sequences(spark: SparkSession, tables: str, min_steps: int = 4, out: s
     Writes the vocabulary to ``<out>/vocabulary`` and the sequences to ``<out>/sequences``.
     """
     base = out or work_path(spark, "build")
-    encoded, _ = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary")
+    encoded, _ = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
     seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
     write_table(seqs, f"{base}/sequences")
+    _release(spark, tables)
     return spark.read.parquet(f"{base}/sequences")
 
 
@@ -526,13 +541,14 @@ def build_sharded_sequences(
     overwrites each shard it writes, so every shard exists once) and ``<out>/report``.
     """
     base = out or work_path(spark, "sharded")
-    encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary")
+    encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
     seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
     counts = encoded.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n_events"))
     kept_counts = counts.join(seqs.select("patient_key"), "patient_key", "left_semi")
     sharded = seqs.join(assign_shards(kept_counts, rows_per_shard), "patient_key")
     write_table(sharded, f"{base}/sequences", partition_by=["shard"])
     written = spark.read.parquet(f"{base}/sequences")
+    _release(spark, tables)
     write_table(shard_report(written, vocab.count()), f"{base}/report")
     return written.select("patient_key", "shard", "n_steps", "times", "tokens", "gaps")
 
