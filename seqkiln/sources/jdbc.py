@@ -25,6 +25,31 @@ def keyed_batches(keys: DataFrame, key: str, chunksize: int) -> DataFrame:
     return placed.select(key, F.floor(F.col("_pos") / F.lit(chunksize)).cast("long").alias("batch"))
 
 
+def _as_schema_types(pdf: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Convert DB-API values to the pandas types Arrow maps onto ``schema``.
+
+    Drivers differ in what they return (SQLite gives dates as text, integers with
+    missing values turn into floats), so each column is converted by its declared type.
+    """
+    out = {}
+    for field in schema.fields:
+        s = pdf[field.name]
+        dt = field.dataType
+        if isinstance(dt, T.DateType):
+            d = pd.to_datetime(s, errors="coerce")
+            out[field.name] = d.dt.date.astype(object).where(d.notna(), None)
+        elif isinstance(dt, T.TimestampType | T.TimestampNTZType):
+            out[field.name] = pd.to_datetime(s, errors="coerce")
+        elif isinstance(dt, T.LongType | T.IntegerType | T.ShortType | T.ByteType):
+            width = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}[type(dt)]
+            out[field.name] = pd.to_numeric(s, errors="coerce").astype(width)
+        elif isinstance(dt, T.DoubleType | T.FloatType):
+            out[field.name] = pd.to_numeric(s, errors="coerce").astype("float64")
+        else:
+            out[field.name] = s
+    return pd.DataFrame(out, columns=schema.fieldNames())
+
+
 def select_in_statement(table: str, key: str, n_keys: int, paramstyle: str = "qmark") -> str:
     """``SELECT * FROM table WHERE key IN (...)`` with ``n_keys`` placeholders."""
     mark = {"qmark": "?", "format": "%s", "pyformat": "%s"}[paramstyle]
@@ -60,7 +85,7 @@ def fetch_by_keys(
         finally:
             conn.close()
         out = pd.DataFrame.from_records(rows, columns=cols)
-        return out.rename(columns={c: n for c, n in zip(cols, names)})[names]
+        return _as_schema_types(out.rename(columns={c: n for c, n in zip(cols, names)}), schema)
 
     batches = keyed_batches(keys, key, chunksize)
     return batches.groupBy("batch").applyInPandas(fetch, schema)
