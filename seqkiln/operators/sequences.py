@@ -5,8 +5,9 @@ events, ascending with repeats kept; a gap is the time since the entity's previo
 (0 for the first).  The flat per-step form (:func:`step_table`) has no per-entity size
 limit; the nested form holds one whole history per row.
 
-All groupings here are keyed on the entity first, so after one ``repartition`` on the
-entity the step and history aggregations run without further shuffles.
+Raw events are never gathered per entity: baskets are built on (entity, step) groups,
+so a patient with a very long history is spread over many tasks, and only one row per
+step is shuffled to nest a history.  Per-entity windows run over steps, not events.
 """
 
 from __future__ import annotations
@@ -94,13 +95,15 @@ def step_table(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t", min_
 
 
 def entities_with_min_steps(events_with_t: DataFrame, cols: EventColumns = FEED, t: str = "t", min_steps: int = 4) -> DataFrame:
-    """Keep every event of entities having at least ``min_steps`` distinct steps."""
-    w = Window.partitionBy(cols.entity)
-    return (
-        events_with_t.withColumn("_n", F.size(F.collect_set(t).over(w)))
-        .where(F.col("_n") >= min_steps)
-        .drop("_n")
-    )
+    """Keep every event of entities having at least ``min_steps`` distinct steps.
+
+    The step counts are an aggregate with one row per entity; the events meet them in a
+    semi join, which adaptive execution broadcasts when the counts are small and splits on
+    a hot entity otherwise.
+    """
+    counts = events_with_t.groupBy(cols.entity).agg(F.count_distinct(t).alias("_n"))
+    kept = counts.where(F.col("_n") >= min_steps).select(cols.entity)
+    return events_with_t.join(kept, cols.entity, "left_semi")
 
 
 def positive_gap_stats(sequences: DataFrame) -> DataFrame:

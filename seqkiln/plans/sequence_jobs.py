@@ -52,6 +52,11 @@ def _clean_distinct(spark: SparkSession, tables: str) -> DataFrame:
     return ev.clean_distinct_events(_feed(spark, tables))
 
 
+def _distinct_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean distinct events with their step, partitioned on (patient, step)."""
+    return ev.distinct_step_events(ev.clean_events(_feed(spark, tables)))
+
+
 # ---------------------------------------------------------------------------- columns
 
 
@@ -266,25 +271,23 @@ def _encoded_steps(
 ) -> tuple[DataFrame, DataFrame]:
     """Events with step and token id, and the saved vocabulary (read back from its table).
 
-    One exchange on the patient serves the de-duplication, the steps and the nesting.
+    One exchange on (patient, step) serves the de-duplication and the baskets.
     With ``persist`` the de-duplicated events are kept (memory, spilling to disk) so the
     vocabulary pass and the sequence pass share one scan and one shuffle; the caller
     unpersists them with :func:`_release` once its output is written.
     """
-    by_patient = ev.clean_events(_feed(spark, tables)).repartition("patient_key")
-    events = ev.distinct_events(by_patient)
+    events = _distinct_feed(spark, tables)
     if persist:
         events = events.persist()
     vocab_path = vocab_out or work_path(spark, "vocabulary")
     write_table(vc.build_vocabulary(events), vocab_path)
     vocab = spark.read.parquet(vocab_path)
-    encoded = vc.encode_tokens(events, vocab, how="inner")
-    return ev.with_step(encoded), vocab
+    return vc.encode_tokens(events, vocab, how="inner"), vocab
 
 
 def _release(spark: SparkSession, tables: str) -> None:
     """Drop the persisted events of :func:`_encoded_steps`."""
-    ev.distinct_events(ev.clean_events(_feed(spark, tables)).repartition("patient_key")).unpersist()
+    _distinct_feed(spark, tables).unpersist()
 
 
 def step_baskets(spark: SparkSession, tables: str) -> DataFrame:
@@ -348,11 +351,17 @@ WHERE patient_key IN (SELECT patient_key FROM e GROUP BY 1 HAVING count(DISTINCT
 
 
 def entity_time_sort(spark: SparkSession, tables: str) -> DataFrame:
-    """Each patient's events ordered by day, code and system, with their position."""
+    """Each patient's events ordered by day, code and system, with their position.
+
+    The position comes from one distributed order over all events (range partitions, so a
+    patient with a very long history spans many tasks) minus the position of the patient's
+    first event, an aggregate with one row per patient.
+    """
     events = _clean_distinct(spark, tables)
-    w = Window.partitionBy("patient_key").orderBy("service_day", "code", "code_system")
-    return events.select(
-        "patient_key", (F.row_number().over(w) - 1).cast("int").alias("seq_no"), "service_day", "code", "code_system"
+    placed = with_dense_position(events, ["patient_key", "service_day", "code", "code_system"], name="_pos")
+    first = placed.groupBy("patient_key").agg(F.min("_pos").alias("_first"))
+    return placed.join(first, "patient_key").select(
+        "patient_key", (F.col("_pos") - F.col("_first")).cast("int").alias("seq_no"), "service_day", "code", "code_system"
     )
 
 
@@ -386,7 +395,7 @@ SELECT *, (floor(position / 200000) + 1)::INTEGER AS chunk FROM p
 
 def mean_gap(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
     """Mean positive gap between consecutive steps over patients with enough steps."""
-    steps = sq.entity_steps(ev.with_step(ev.clean_events(_feed(spark, tables)).repartition("patient_key")))
+    steps = sq.entity_steps(ev.with_step(ev.clean_events(_feed(spark, tables))))
     nested = steps.groupBy("patient_key").agg(F.sort_array(F.collect_list("t")).alias("times"))
     nested = nested.where(F.size("times") >= min_steps).select(sq.gaps_of(F.col("times")).alias("gaps"))
     stats = sq.positive_gap_stats(nested)
@@ -451,8 +460,7 @@ STEP_TABLE_SQL = f"WITH {BASKETS_CTE} SELECT patient_key, step_no, t, basket, ga
 def build_heldout_sequences(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
     """Sequences encoded against the saved vocabulary, which is not grown; unknown codes dropped."""
     seed = read_table(spark, tables, SEED_VOCABULARY)
-    by_patient = ev.clean_events(_feed(spark, tables)).repartition("patient_key")
-    encoded = ev.with_step(vc.encode_tokens(ev.distinct_events(by_patient), seed, how="inner"))
+    encoded = vc.encode_tokens(_distinct_feed(spark, tables), seed, how="inner")
     return sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
 
 
