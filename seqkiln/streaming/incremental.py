@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqkiln.functions.days import parse_day, round_step
+from seqkiln.functions.ranking import with_dense_position
 from seqkiln.operators import sequences as sq
 from seqkiln.operators.events import FEED, EventColumns
 from seqkiln.operators.joins import join_lookup
@@ -87,11 +88,12 @@ def vocabulary_additions(new_events: DataFrame, vocab: DataFrame, vocab_size: in
     per_day = unseen.groupBy("code", "batch_day").agg(F.count(F.lit(1)).alias("n"))
     first = Window.partitionBy("code").orderBy("batch_day")
     firsts = per_day.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
-    # New tokens are few per micro-batch: one ordered window over them is small.
-    order = Window.orderBy("batch_day", F.col("n").desc(), "code")
-    return firsts.select(
+    # Numbered by a distributed order, so a backfill over the whole feed never gathers
+    # all new tokens into one task.
+    placed = with_dense_position(firsts, ["batch_day", F.col("n").desc(), "code"], name="_pos")
+    return placed.select(
         F.col("code").alias("token"),
-        (F.lit(vocab_size) + F.row_number().over(order) - 1).cast("int").alias("token_id"),
+        (F.lit(vocab_size) + F.col("_pos")).cast("int").alias("token_id"),
         F.col("batch_day").alias("added_day"),
     )
 
