@@ -240,6 +240,24 @@ FROM ev GROUP BY patient_key
 """
 
 
+def step_count_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """How many patients have each number of distinct steps, before short histories are dropped.
+
+    The basis for choosing the minimum step count of a build; two aggregates, one row per
+    patient and then one per step count.
+    """
+    counts = sq.steps_per_entity(_events_with_step(spark, tables))
+    return counts.groupBy("n_steps").agg(F.count(F.lit(1)).alias("n_patients"))
+
+
+STEP_COUNT_HISTOGRAM_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}, per AS (
+  SELECT patient_key, count(DISTINCT round_even(day, 0))::INTEGER AS n_steps FROM ev GROUP BY patient_key
+)
+SELECT n_steps, count(*) AS n_patients FROM per GROUP BY n_steps
+"""
+
+
 def step_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Days from each patient's previous step to the current one."""
     return sq.step_gaps(sq.entity_steps(_events_with_step(spark, tables)))

@@ -129,6 +129,27 @@ SELECT s.split, s.n_shards, p.mean_gap, s.mean_of_shard_means FROM
 """
 
 
+def shard_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Per split and shard: patients, steps, recorded codes and the longest history.
+
+    Shards keep patients whole, so one very long history can make its shard much larger
+    than the target; this report shows how even the stored shards are.
+    """
+    return _sequences(spark, tables).groupBy("split", "shard").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.sum("n_steps").cast("long").alias("n_steps"),
+        F.sum(F.size(F.flatten("tokens"))).cast("long").alias("n_codes"),
+        F.max("n_steps").cast("int").alias("max_steps"),
+    )
+
+
+SHARD_BALANCE_SQL = """
+SELECT split, shard, count(*) AS n_patients, sum(n_steps)::BIGINT AS n_steps,
+       sum(len(flatten(tokens)))::BIGINT AS n_codes, max(n_steps)::INTEGER AS max_steps
+FROM visit_sequences GROUP BY split, shard
+"""
+
+
 def multi_hot(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored step as a sparse multi-hot vector over the saved vocabulary."""
     return ft.multi_hot_steps(_sequences(spark, tables), _width(spark, tables))

@@ -22,6 +22,7 @@ CASES = [
     (sj.drop_unknown_tokens, sj.DROP_UNKNOWN_TOKENS_SQL),
     (sj.distinct_token_count, sj.DISTINCT_TOKEN_COUNT_SQL),
     (sj.steps_per_entity, sj.STEPS_PER_ENTITY_SQL),
+    (sj.step_count_histogram, sj.STEP_COUNT_HISTOGRAM_SQL),
     (sj.step_gaps, sj.STEP_GAPS_SQL),
     (sj.time_since_first, sj.TIME_SINCE_FIRST_SQL),
     (sj.step_baskets, sj.STEP_BASKETS_SQL),

@@ -21,6 +21,7 @@ CASES = [
     (shj.split_scan, shj.SPLIT_SCAN_SQL),
     (shj.align_inputs, shj.ALIGN_INPUTS_SQL),
     (shj.shard_gap_summary, shj.SHARD_GAP_SUMMARY_SQL),
+    (shj.shard_balance, shj.SHARD_BALANCE_SQL),
     (shj.multi_hot, shj.MULTI_HOT_SQL),
     (shj.next_step_targets, shj.NEXT_STEP_TARGETS_SQL),
     (shj.trainer_inputs, shj.TRAINER_INPUTS_SQL),
