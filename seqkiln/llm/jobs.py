@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqkiln.llm import packing, sharding, token_lengths
+from seqkiln.llm import (
+    contamination,
+    language,
+    packing,
+    sharding,
+    similar_documents,
+    token_lengths,
+    toxicity,
+    vector_search,
+)
 from seqkiln.llm.tokenizing import tokenizer_path
 from seqkiln.sources.tables import read_table
 
@@ -13,6 +22,26 @@ SEQUENCE_TOKENS = 2048
 SHARDS = 16
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, by checksum of their id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", _held_out().alias("held_out"))
+    model = language.fit_centres(docs.where("not held_out"))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity and toxic passages of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).drop("text")
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of all documents' token pieces in as few training sequences as possible."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -20,6 +49,25 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place and similarity."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages"))
+
+
+def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one, by exact inner product."""
+    vectors = vector_search.whole_numbers(read_table(spark, sf_dir, "embeddings"), "embedding", 256)
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return similar_documents.group_similar(docs, words=4, percent=85).drop("group_id")
+
+
 def shuffle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and checksum of each document where a uniform shuffle into equal shards has put it."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

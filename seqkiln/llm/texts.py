@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 _STEP = 0x9E3779B97F4A7C15
 _BASE = np.uint64(0xD6E8FEB86659FD93 & ~7 | 5)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+# Bytes that separate words: white space only, or everything in ASCII but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[32, *range(9, 14)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -47,9 +49,9 @@ def _power_table(base: np.uint64, size: int) -> np.ndarray:
 class Words:
     """The words of several texts: hashes, byte ranges, and the range of words of each text."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE):
         n = len(data)
-        inside = ~_SPACE[data]
+        inside = ~separators[data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         edges = offsets[:-1][offsets[:-1] < n]
@@ -62,9 +64,15 @@ class Words:
         self.ends = np.flatnonzero(last) + 1
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, n)[:n], out=sums[1:])
-        self.hashes = mixed((sums[self.ends] - sums[self.starts]) * _power_table(_BASE_INVERSE, n)[self.starts])
+        self._sums, self._unshift = sums, _power_table(_BASE_INVERSE, n)[self.starts]
+        self.hashes = mixed((sums[self.ends] - sums[self.starts]) * self._unshift)
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.data = data
+        self.offsets = offsets
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word; a shorter word has its own hash."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return mixed((self._sums[ends] - self._sums[self.starts]) * self._unshift)
 
     def shingles(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of k words, and the range of them for each text.
@@ -86,7 +94,7 @@ class Words:
         return mixed(runs[places]), np.searchsorted(places, self.bounds)
 
 
-def words_of(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, Words]]:
+def words_of(texts: pa.Array, separators: np.ndarray = SPACE, most_bytes: int = 1 << 21) -> Iterator[tuple[int, Words]]:
     """The words of a batch in runs of texts of about ``most_bytes``, with each run's first row.
 
     Null texts count as empty; one long text is never cut.
@@ -101,7 +109,7 @@ def words_of(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int,
     a = 0
     while a < len(texts):
         b = max(a + 1, int(np.searchsorted(places, places[a] + most_bytes, "right")) - 1)
-        yield a, Words(data[places[a] : places[b]], places[a : b + 1] - places[a])
+        yield a, Words(data[places[a] : places[b]], places[a : b + 1] - places[a], separators)
         a = b
 
 
