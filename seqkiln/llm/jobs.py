@@ -9,6 +9,8 @@ from seqkiln.llm import (
     contamination,
     language,
     packing,
+    page_text,
+    secret_scan,
     sharding,
     similar_documents,
     token_lengths,
@@ -34,6 +36,18 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every secret in the documents, with its place and probability."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs))
+    return found.select("doc_id", F.inline("secrets"))
+
+
+def extract_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+
+
 def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity and toxic passages of every document, learned from the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
@@ -65,7 +79,7 @@ def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     docs = read_table(spark, sf_dir, "documents")
-    return similar_documents.group_similar(docs, words=4, percent=85).drop("group_id")
+    return similar_documents.group_similar(docs, words=4, percent=85).drop("group_id", "set_id")
 
 
 def shuffle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -159,11 +159,11 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per row of ``df``: its key, ``n_shingles``, ``component_id`` and ``group_id``.
+    """One row per row of ``df``: its key, ``n_shingles``, ``component_id``, ``group_id`` and ``set_id``.
 
     Two texts are linked if 100 * |common shingles| >= ``percent`` * |all their shingles|.
-    ``component_id`` is the least key that links lead to and ``group_id`` a number of the whole
-    group.  A text without words is linked with nothing: it keeps its own key and a null group_id.
+    ``component_id`` is the least key that links lead to, ``group_id`` a number of the whole group
+    and ``set_id`` one of the text's shingle set.  A text without words is linked with nothing: it keeps its own key and a null group_id.
     Repeated keys are allowed.  Sets are told apart by 64-bit hashes.
     """
     spark = df.sparkSession
@@ -211,5 +211,37 @@ def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str =
     narrow = narrow.withColumn("group_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     least = narrow.where("group_id is not null").groupBy("group_id").agg(F.min("key").alias("component_id"))
     return narrow.join(least, "group_id", "left").select(
-        F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "group_id"
+        F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "group_id", "set_id"
     )
+
+
+def keep_one_of_each(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` without all but one of each group of similar texts (see ``group_similar``).
+
+    The text with the least key stays, once if its row is repeated; null keys come last.  Texts
+    without words all stay.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "groups")
+    group_similar(df, words, percent, text, key).where("group_id is not null").groupBy("group_id", "set_id", key).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).write.parquet(path)
+    rows = spark.read.parquet(path).select("group_id", "set_id", "rows", F.xxhash64(key).alias("key"), F.struct(F.col(key).isNull(), key, "set_id").alias("place"))
+    kept = rows.groupBy("group_id").agg(F.min("place").alias("kept"))
+    path = work_path(spark, "copies")
+    rows.join(kept, "group_id").select(
+        F.col("key").alias("_key"), F.col("set_id").alias("_set"), (F.col("place") == F.col("kept")).alias("_stays"), "rows"
+    ).where("not _stays or rows > 1").drop("rows").write.parquet(path)
+    copies = spark.read.parquet(path)
+
+    @F.arrow_udf("bigint")
+    def identity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_identity(s) for s in shingle_sets(texts, words)], pa.int64())
+
+    known = df.withColumns({"_key": F.xxhash64(key), "_set": identity(F.col(text))})
+    known = join_lookup(known, copies, ["_key", "_set"], "left")
+    single = known.where("_stays is null")
+    if not copies.where("_stays").isEmpty():
+        single = single.union(known.where("_stays").dropDuplicates(["_key", "_set"]))
+    return single.select(*(f"`{c}`" for c in df.columns))
