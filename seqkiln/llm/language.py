@@ -82,7 +82,7 @@ def fit_centres(
     lang: str = "lang",
     clusters: int = 4,
     fit_rows: int = 4000,
-    slack: float = 0.7,
+    slack: float = 0.5,
     seed: int = 0,
 ) -> LanguageCentres:
     """Learn the centres from texts of known language.
