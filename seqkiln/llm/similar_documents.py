@@ -25,19 +25,22 @@ from seqkiln.session import work_path
 
 _BITS = 4096
 _LEAF = 8
+_SPARE = 48  # shingles that a set lists beyond those it must, so that common phrases can be dropped
 _BLOCK_SETS = 1024  # larger blocks are split into pairs of parts
 
 
 def listed(n: int, percent: int) -> tuple[int, int]:
     """How many of n shingles a set lists, and how many of the most frequent of them it may then drop.
 
-    Sets of sizes a <= b that are similar have at least percent * b / 100 common shingles.  Listing
-    the first n - ceil(percent * n / 100) + 1 + s shingles of each in one order leaves s + 1 common
-    ones, so that s may go in another common order; s is that of the smallest possible partner.
+    Two similar sets have at least ``percent`` % of the larger one in common.  If each lists the
+    first n - ceil(percent * n / 100) + 1 + s of its shingles in one order, s + 1 of these are common,
+    so that each may drop s of them in another order.  s grows with n, and the smallest possible partner decides it.
     """
-    size = n * (100 - percent) // 100 + 1
-    partner = -(-n * percent // 100)
-    return min(n, size + size // 3), min(n - size, (partner * (100 - percent) // 100 + 1) // 3)
+
+    def spare(n: int) -> int:
+        return min(n * percent // 100, max(_SPARE, n * (100 - percent) // 150))
+
+    return min(n, n * (100 - percent) // 100 + 1 + spare(n)), max(spare(-(-n * percent // 100)) - 1, 0)
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
