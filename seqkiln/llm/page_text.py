@@ -171,7 +171,7 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", least
     some_main = F.exists("_p.blocks", lambda b: b["main"] & ~b["aside"])
     text = F.array_join(F.transform(F.filter("_left", lambda b: b["main"] | ~some_main), lambda b: b["text"]), " ")
     return (
-        join_lookup(stored, spark.read.parquet(path), "_page", "left")
+        join_lookup(stored, spark.read.parquet(path), "_page", "left", max_broadcast_rows=100_000)
         .withColumn("_left", left)
         .withColumn("text", text)
         .select(*kept, "text", F.char_length("text").cast("long").alias("n_chars"))
