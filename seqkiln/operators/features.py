@@ -62,7 +62,7 @@ def check_alignment(seqs: DataFrame, labels: DataFrame) -> dict[str, int]:
     row = both.agg(
         F.count_if(F.col("_n").isNull()).alias("unlabelled_sequences"),
         F.count_if(F.col("_s").isNull()).alias("labels_without_sequence"),
-        F.count_if(F.col("_n") > 1).alias("conflicting_labels"),
+        F.count_if(F.col("_s").isNotNull() & (F.col("_n") > 1)).alias("conflicting_labels"),
     ).first()
     return row.asDict()
 

@@ -36,7 +36,7 @@ def steps_per_entity(events_with_t: DataFrame, cols: EventColumns = FEED, t: str
     """``entity, n_steps, n_events``: distinct steps and distinct events per entity."""
     return events_with_t.groupBy(cols.entity).agg(
         F.count_distinct(t).cast("int").alias("n_steps"),
-        F.count_distinct(cols.time, cols.token, cols.extra).alias("n_events"),
+        F.count_distinct(F.struct(cols.time, cols.token, cols.extra)).alias("n_events"),
     )
 
 

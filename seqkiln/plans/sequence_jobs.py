@@ -10,6 +10,8 @@ tests compare each job with its statement.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -563,16 +565,16 @@ def build_sharded_sequences(
 ) -> DataFrame:
     """All patient sequences with one vocabulary, written as numbered shards that keep patients whole.
 
-    Writes ``<out>/vocabulary``, the dataset ``<out>/sequences`` partitioned by shard (a rerun
-    overwrites each shard it writes, so every shard exists once) and ``<out>/report``.
+    Writes ``vocabulary``, ``sequences`` (partitioned by shard, each in one task) and ``report`` to a
+    new folder ``build-...`` under ``out``, so that builds with other settings never mix.
     """
-    base = out or work_path(spark, "sharded")
+    base = f"{out.rstrip('/')}/build-{uuid.uuid4().hex[:12]}" if out else work_path(spark, "sharded")
     encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
     seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
     counts = encoded.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n_events"))
     kept_counts = counts.join(seqs.select("patient_key"), "patient_key", "left_semi")
     sharded = seqs.join(assign_shards(kept_counts, rows_per_shard), "patient_key")
-    write_table(sharded, f"{base}/sequences", partition_by=["shard"])
+    write_table(sharded.repartition("shard"), f"{base}/sequences", partition_by=["shard"])
     written = spark.read.parquet(f"{base}/sequences")
     _release(spark, tables)
     write_table(shard_report(written, vocab.count()), f"{base}/report")

@@ -5,21 +5,16 @@ token, extra) belongs to the earliest day that holds any of its copies.  The voc
 starts from a saved one; tokens first seen on a day get the next ids, by descending
 count of that day's events, then token.  Ids never change.
 
-The stream:
-
-* reads the feed's landing folder with the file source (files in arrival order);
-* keeps, per event, its earliest arrival day in the state store (a streaming
-  aggregation in update mode), so a re-sent copy never makes a new event;
-* in ``foreachBatch``, keeps the events whose earliest day is after the last day already
-  processed, grows the vocabulary day by day and writes, keyed by micro-batch id, the
-  vocabulary rows added per day (one version per day: the saved vocabulary plus all rows
-  added up to that day), the encoded events and, optionally, the current sequences of the
-  touched entities.  Every write of a micro-batch replaces that micro-batch's own output,
-  so replaying it changes nothing, and the checkpoint makes a restarted stream resume at
-  the first unfinished micro-batch.
-
-A micro-batch may hold many days; the day rule is applied inside it, so the result does
-not depend on how arrivals are grouped into micro-batches.
+A run of the stream reads whatever has arrived, in any number of files, and stores the clean
+arrivals of each micro-batch.  When nothing is left to read, the stored arrivals of the run are
+encoded together: events that earlier runs encoded are recognised by their key, so a day may come in
+several files, and late, without losing an event, and new tokens are counted over all of their day
+that has arrived.  The run writes the vocabulary rows added per day (one version per day: the saved
+vocabulary plus all rows added up to that day), the encoded events and, optionally, the current
+sequences of the touched entities.  Every write replaces that micro-batch's or run's own output, so
+replaying it changes nothing, and a restarted stream resumes at the first unfinished micro-batch.
+The stream keeps no state of its own.  An event that was encoded keeps its day and ids, even if a copy with an
+earlier day arrives in a later run.
 """
 
 from __future__ import annotations
@@ -44,6 +39,10 @@ class StreamPaths:
 
     root: str
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
+
     @property
     def additions(self) -> str:
         return f"{self.root}/vocabulary_additions"
@@ -128,6 +127,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+ARRIVALS_SCHEMA = "patient_key long, service_day double, code string, code_system string, batch_day date, batch_id long"
 ADDITIONS_SCHEMA = "token string, token_id int, added_day date, batch_id long"
 EVENTS_SCHEMA = (
     "patient_key long, service_day double, t long, code string, code_system string, token_id int, batch_day date, batch_id long"
@@ -137,34 +137,49 @@ UPDATES_SCHEMA = (
 )
 
 
-def make_batch_handler(seed_vocab: DataFrame, paths: StreamPaths, keep_sequences: bool):
-    """The ``foreachBatch`` function: idempotent per micro-batch id."""
+def store_arrivals(paths: StreamPaths):
+    """The ``foreachBatch`` function: stores a micro-batch's events under its id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier_adds = _read_or_empty(spark, paths.additions, ADDITIONS_SCHEMA).where(F.col("batch_id") < batch_id)
-        earlier_events = _read_or_empty(spark, paths.events, EVENTS_SCHEMA).where(F.col("batch_id") < batch_id)
-        last_day = earlier_events.agg(F.max("batch_day")).first()[0]
-        new_events = batch if last_day is None else batch.where(F.col("batch_day") > F.lit(last_day))
-        new_events = new_events.persist()
+        earliest_arrivals(batch).write.mode("overwrite").parquet(f"{paths.arrivals}/batch_id={batch_id}")
+
+    return handle
+
+
+def encode_arrivals(spark: SparkSession, seed_vocab: DataFrame, paths: StreamPaths, keep_sequences: bool = False) -> None:
+    """Encode the stored arrivals that no earlier run has encoded; without any, nothing is written.
+
+    The output is named for the run's last micro-batch and written again if an earlier attempt broke off.
+    """
+    earlier_events = _read_or_empty(spark, paths.events, EVENTS_SCHEMA)
+    done = earlier_events.agg(F.max("batch_id")).first()[0]
+    done = -1 if done is None else done
+    arrivals = _read_or_empty(spark, paths.arrivals, ARRIVALS_SCHEMA).where(F.col("batch_id") > done)
+    batch_id = arrivals.agg(F.max("batch_id")).first()[0]
+    if batch_id is None:
+        return
+    new, old = earliest_arrivals(arrivals).alias("new"), earlier_events.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in EVENT_COLUMNS]
+    new_events = new.join(old, same, "left_anti").persist()
+    try:
+        earlier_adds = _read_or_empty(spark, paths.additions, ADDITIONS_SCHEMA).where(F.col("batch_id") <= done)
         vocab_prev = seed_vocab.select("token", "token_id").unionByName(earlier_adds.select("token", "token_id"))
         size = vocab_prev.count()
         added = vocabulary_additions(new_events, vocab_prev, size)
         added.write.mode("overwrite").parquet(f"{paths.additions}/batch_id={batch_id}")
         added = spark.read.parquet(f"{paths.additions}/batch_id={batch_id}")
         vocab = vocab_prev.unionByName(added.select("token", "token_id"))
-        encoded = encode_events(new_events, vocab, size + added.count())
-        encoded.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
+        encoded = encode_events(new_events, vocab, size + added.count()).persist()
         if keep_sequences:
-            events_now = spark.read.schema(EVENTS_SCHEMA).parquet(paths.events).where(F.col("batch_id") <= batch_id)
-            touched = new_events.select("patient_key").distinct()
-            mine = events_now.join(touched, "patient_key", "left_semi")
-            seqs = sq.nest_sequences(sq.step_baskets(mine))
+            mine = earlier_events.drop("batch_id").join(new_events.select("patient_key").distinct(), "patient_key", "left_semi")
+            seqs = sq.nest_sequences(sq.step_baskets(mine.unionByName(encoded)))
             seqs.write.mode("overwrite").parquet(f"{paths.sequence_updates}/batch_id={batch_id}")
+        # Written last: with its events, the run counts as done.
+        encoded.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
+        encoded.unpersist()
+    finally:
         new_events.unpersist()
 
-    return handle
-
 
 def run_stream(
     spark: SparkSession,
@@ -183,15 +198,15 @@ def run_stream(
     stream = (
         spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     )
-    firsts = earliest_arrivals(clean_arrivals(stream))
     query = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(make_batch_handler(seed_vocab, paths, keep_sequences))
+        clean_arrivals(stream).writeStream.outputMode("append")
+        .foreachBatch(store_arrivals(paths))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    encode_arrivals(spark, seed_vocab, paths, keep_sequences)
     return paths
 
 
@@ -207,7 +222,7 @@ def vocabulary_version(spark: SparkSession, seed_vocab: DataFrame, paths: Stream
 
 
 def current_sequences(spark: SparkSession, paths: StreamPaths, min_steps: int = 4) -> DataFrame:
-    """Each entity's latest sequence (the update from the last micro-batch that touched it)."""
+    """Each entity's latest sequence (the update from the last run that touched it)."""
     updates = spark.read.schema(UPDATES_SCHEMA).parquet(paths.sequence_updates)
     latest = updates.groupBy("patient_key").agg(F.max_by(F.struct("n_steps", "times", "tokens", "gaps"), "batch_id").alias("s"))
     out = latest.select("patient_key", "s.n_steps", "s.times", "s.tokens", "s.gaps")

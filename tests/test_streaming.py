@@ -80,6 +80,28 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     before = _rows(inc.encoded_events(spark, paths))
     # Replay micro-batch 0 as the stream would after a failure before its commit.
     feed = spark.read.schema(FEED_SCHEMA).parquet(*[os.path.join(landing, f"day-{i}.parquet") for i in range(2)])
-    batch0 = inc.earliest_arrivals(inc.clean_arrivals(feed))
-    inc.make_batch_handler(seed, paths, keep_sequences=False)(batch0, 0)
+    inc.store_arrivals(paths)(inc.clean_arrivals(feed), 0)
+    inc.encode_arrivals(spark, seed, paths)
     assert _rows(inc.encoded_events(spark, paths)) == before
+
+
+def test_a_day_in_two_files_and_a_late_file_lose_nothing(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    seed = spark.createDataFrame(SEED, "token string, token_id int")
+    # Made-up arrivals: day 2 comes in two files, and a file of day 1 comes last.  Over all of day 2, Y is the most frequent new code.
+    files = [
+        [(1, "1", "X", "dxa", _day(2)), (2, "1", "X", "dxa", _day(2)), (1, "2", "Y", "dxa", _day(2))],
+        [(3, "1", "Y", None, _day(2)), (4, "1", "Y", "dxa", _day(2)), (3, "1", "Y", None, _day(2))],
+        [(5, "1", "A", "dxa", _day(1))],
+    ]
+    for i, rows in enumerate(files):
+        ARRIVALS.append(rows)
+        _write_day(spark, landing, len(ARRIVALS) - 1)
+    del ARRIVALS[-len(files):]
+    paths = inc.run_stream(spark, landing, FEED_SCHEMA, seed, os.path.join(scratch, "out"))
+    feed = spark.createDataFrame([r for rows in files for r in rows], FEED_SCHEMA)
+    got = inc.encoded_events(spark, paths)
+    assert sorted(map(str, got.collect())) == sorted(map(str, inc.encode_all_at_once(feed, seed).collect()))
+    assert got.count() == 6
+    assert {r.code: r.token_id for r in got.collect()} == {"A": 0, "Y": 2, "X": 3}
