@@ -46,7 +46,7 @@ class WordEndEncoder:
     """
 
     def __init__(self, path: str, spec: dict):
-        self.plain = Tokenizer.from_file(path)
+        self.path = path
         self.special = [t["content"] for t in spec["added_tokens"]]
         suffix, byte = spec["model"]["end_of_word_suffix"], _byte_of_symbol()
         ranks = {}
@@ -58,6 +58,11 @@ class WordEndEncoder:
         self.engine = tiktoken.Encoding("words", pat_str=r"[^\x01]*\x01", mergeable_ranks=ranks, special_tokens={})
         self.classes = _classes()
 
+    @functools.cached_property
+    def plain(self) -> Tokenizer:
+        """The library's own tokenizer, which takes much memory and is loaded only if a text needs it."""
+        return Tokenizer.from_file(self.path)
+
     def __call__(self, text: str) -> np.ndarray:
         codes = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)
         if not len(codes):
