@@ -22,6 +22,7 @@ from seqkiln.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+LABELLED_TEXTS = 20_000  # about as many labelled texts teach the toxicity model
 
 
 def _held_out() -> Column:
@@ -51,8 +52,11 @@ def extract_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity and toxic passages of every document, learned from the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~_held_out()).dropna()
+    # A bounded sample of the labels goes to the documents, so that no text has to move.
+    share = min(1.0, LABELLED_TEXTS / max(labels.count(), 1))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels.sample(share, 0)), "doc_id")
+    model = toxicity.fit_toxicity(labelled, fit_rows=LABELLED_TEXTS)
     return toxicity.score_toxicity(docs, model).drop("text")
 
 

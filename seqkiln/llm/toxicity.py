@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqkiln.llm.texts import PUNCTUATION, Words, with_fields, words_of
+from seqkiln.session import work_path
 
 _BEGINNINGS = (4, 5, 6, 7)
 Segment = tuple[float, int, int]  # score, first word, word after the last
@@ -106,7 +107,9 @@ def fit_toxicity(
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).dropna()
     share = min(1.0, fit_rows / max(labelled.count(), 1))
-    drawn = labelled.sample(share, seed) if share < 1 else labelled
+    path = work_path(labelled.sparkSession, "labelled-sample")
+    (labelled.sample(share, seed) if share < 1 else labelled).write.parquet(path)
+    drawn = labelled.sparkSession.read.parquet(path)
 
     @F.arrow_udf("array<bigint>")
     def words_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
