@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seqkiln.llm import contamination, language, packing, secret_scan, similar_documents
 from seqkiln.llm.jobs import SEQUENCE_TOKENS
+from seqkiln.llm.texts import use_small_batches
 from seqkiln.llm.tokenizing import tokenizer_path
 from seqkiln.session import work_path
 from seqkiln.sources.tables import read_table
@@ -18,23 +19,27 @@ from seqkiln.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out texts that are like no known language; fill in missing languages."""
+    use_small_batches(spark)
     found = language.identify_languages(docs.withColumn("_lang", F.col("lang")), language.fit_centres(docs))
     return found.where("accepted").withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
+    use_small_batches(spark)
     return similar_documents.keep_one_of_each(docs)
 
 
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, copied or edited."""
+    use_small_batches(spark)
     found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("passages") == 0).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
+    use_small_batches(spark)
     found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs))
     found = found.withColumn("text", secret_scan.masked(F.col("text"), F.col("secrets")))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
@@ -42,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token pieces of all documents their places in full training sequences."""
+    use_small_batches(spark)
     pieces = packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
 

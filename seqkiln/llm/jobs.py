@@ -17,6 +17,7 @@ from seqkiln.llm import (
     toxicity,
     vector_search,
 )
+from seqkiln.llm.texts import use_small_batches
 from seqkiln.llm.tokenizing import tokenizer_path
 from seqkiln.sources.tables import read_table
 
@@ -32,6 +33,7 @@ def _held_out() -> Column:
 
 def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", _held_out().alias("held_out"))
     model = language.fit_centres(docs.where("not held_out"))
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
@@ -39,6 +41,7 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every secret in the documents, with its place and probability."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs))
     return found.select("doc_id", F.inline("secrets"))
@@ -46,11 +49,13 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
+    use_small_batches(spark)
     return page_text.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
 
 
 def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity and toxic passages of every document, learned from the labels that are not held out."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~_held_out()).dropna()
     # A bounded sample of the labels goes to the documents, so that no text has to move.
@@ -62,6 +67,7 @@ def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of all documents' token pieces in as few training sequences as possible."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
@@ -69,6 +75,7 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with its place and similarity."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", F.inline("passages"))
@@ -82,12 +89,14 @@ def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents")
     return similar_documents.group_similar(docs, words=4, percent=85).drop("group_id", "set_id")
 
 
 def shuffle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and checksum of each document where a uniform shuffle into equal shards has put it."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     return sharding.shuffle_into_shards(docs, SHARDS).select(
@@ -103,6 +112,7 @@ def shuffle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def count_token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Histogram of the documents' token counts, with totals for every context limit."""
+    use_small_batches(spark)
     docs = read_table(spark, sf_dir, "documents")
     counted = docs.select(token_lengths.token_count(F.col("text"), tokenizer_path("byte_bpe_50k.tiktoken")).alias("n_tokens"))
     return token_lengths.length_histogram(counted)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _STEP = 0x9E3779B97F4A7C15
@@ -113,6 +113,17 @@ def words_of(texts: pa.Array, separators: np.ndarray = SPACE, most_bytes: int =
         a = b
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send this session's rows to Python a thousand at a time.
+
+    Spark's default of 10,000 suits numbers; that many documents take hundreds of megabytes on
+    both sides of the exchange.  A smaller setting of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def with_fields(df: DataFrame, result: object, names: list[str]) -> DataFrame:
     """Add the fields of a struct column; they replace input columns of the same names."""
     kept = [c for c in df.columns if c.lower() not in {n.lower() for n in names}]
