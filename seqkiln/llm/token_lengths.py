@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqkiln.llm.tokenizing import load_encoder
+from seqkiln.session import work_path
 
 _BLOCK = 4096
 
@@ -35,8 +36,9 @@ def length_histogram(df: DataFrame, length: str = "n_tokens") -> DataFrame:
     between two listed lengths a < L < b: kept(L) = kept(a) + (L - a) * documents_over(a).
     Null lengths are left out; an empty table gives no row.
 
-    Documents are added up by length before anything moves.  Running sums go over blocks of
-    lengths, then over the few block totals, so no task gets all lengths.
+    Documents are added up by length before anything moves, and this count is stored, so that no
+    text is encoded twice.  Running sums go over blocks of lengths, then over the few block totals,
+    so no task gets all lengths.
     """
     counts = (
         df.where(F.col(length).isNotNull())
@@ -45,6 +47,9 @@ def length_histogram(df: DataFrame, length: str = "n_tokens") -> DataFrame:
         .withColumn("tokens", F.col("length") * F.col("documents"))
         .withColumn("_block", F.floor(F.col("length") / _BLOCK))
     )
+    path = work_path(df.sparkSession, "length-counts")
+    counts.write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
     totals = counts.groupBy("_block").agg(F.sum("documents").alias("_d"), F.sum("tokens").alias("_t"))
     later = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
