@@ -58,12 +58,13 @@ def _identity(own: np.ndarray) -> int:
 
 
 def _described(text: Column, k: int, percent: int) -> Column:
-    """Size, identity and listed shingles of each set; copies in one batch list theirs once."""
+    """Size, identity and listed shingles of each set; copies read by one task list theirs once."""
 
     @F.arrow_udf("struct<n_shingles:bigint,set_id:bigint,dropped:int,listed:array<bigint>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = set()
         for texts in batches:
-            rows, lists, ends, seen = [], [np.zeros(0, np.uint64)], [0], set()
+            rows, lists, ends = [], [np.zeros(0, np.uint64)], [0]
             for own in shingle_sets(texts, k):
                 identity = _identity(own)
                 count, dropped = listed(len(own), percent)
@@ -175,15 +176,16 @@ def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str =
     docs.select("key", _described(F.col("text"), words, percent).alias("s")).select("key", "s.*").write.parquet(path)
     described = spark.read.parquet(path)
 
-    postings = described.select("set_id", "dropped", F.explode("listed").alias("shingle"))
+    postings = described.select("set_id", F.explode("listed").alias("shingle"))
     shared = postings.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last")
     ).where("first < last").drop("last")
     # Of each set's shared shingles the most frequent ones go; shingles of its own are the rarest.
     ranked = postings.join(shared, "shingle").groupBy("set_id").agg(
-        F.max("dropped").alias("dropped"), F.collect_set(F.struct(-F.col("n"), "shingle", "first")).alias("s")
+        F.collect_set(F.struct(-F.col("n"), "shingle", "first")).alias("s")
     )
-    kept = ranked.select("set_id", F.explode(F.expr("slice(sort_array(s), dropped + 1, size(s))")).alias("s"))
+    drops = described.where("n_shingles > 0").groupBy("set_id").agg(F.max("dropped").alias("dropped"))
+    kept = ranked.join(drops, "set_id").select("set_id", F.explode(F.expr("slice(sort_array(s), dropped + 1, size(s))")).alias("s"))
     blocks = connected_components(kept.select("set_id", "s.first"), "set_id", "first")
 
     members = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"))
