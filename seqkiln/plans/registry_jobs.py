@@ -87,7 +87,7 @@ def export_csv(lines: DataFrame, columns: list[str], path: str, mode: str = "app
 def csv_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Append registry rows to UTF-8 CSV files; returns each row's record."""
     registry = _registry(spark, tables)
-    lines = registry_lines(registry)
+    lines = _stored(spark, registry_lines(registry))
     export_csv(lines, registry.columns, out or work_path(spark, "registry-csv"))
     return lines
 
@@ -108,20 +108,29 @@ concat_ws(',', patient_key::VARCHAR,
 CSV_EXPORT_SQL = f"SELECT patient_key, {REGISTRY_LINE_SQL} AS line FROM patient_registry"
 
 
-def _run_folder(base: str, *parts: object) -> str:
-    """A sub-folder named for the run's parameters, so a rerun replaces its own files."""
-    digest = hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:16]
+def _run_folder(base: str, rows: DataFrame, *settings: object) -> str:
+    """A sub-folder named for the run's input rows and settings, so a rerun replaces its own files only."""
+    number = F.xxhash64(*rows.columns)
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(number), F.sum(number.cast("decimal(38,0)"))).first()
+    digest = hashlib.sha256("|".join(map(str, [*found, *settings])).encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/run={digest}"
 
 
+def _stored(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The lines as a stored table, so that the files and the returned rows come from one reading of the source."""
+    path = work_path(spark, "registry-lines")
+    lines.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def extract_sample_to_csv(
     spark: SparkSession, tables: str, percent: float = 10.0, passes: int = 4, seed: int = 42, out: str | None = None
 ) -> DataFrame:
     """Sample the registry in several passes and append each kept (pass, row) to CSV."""
     registry = _registry(spark, tables)
     sample = sm.multi_pass_sample(registry, "patient_key", percent, passes, seed)
-    lines = sample.select("pass", "patient_key", record_line(sample, registry.columns).alias("line"))
-    folder = _run_folder(out or work_path(spark, "registry-sample-csv"), tables, percent, passes, seed)
+    lines = _stored(spark, sample.select("pass", "patient_key", record_line(sample, registry.columns).alias("line")))
+    folder = _run_folder(out or work_path(spark, "registry-sample-csv"), registry, percent, passes, seed)
     export_csv(lines, registry.columns, folder, mode="overwrite")
     return lines
 
@@ -133,13 +142,14 @@ def extract_keys_to_csv(
 
     ``source`` is the registry to fetch from: by default the table in ``tables``; for a
     database, pass the result of :func:`seqkiln.sources.jdbc.fetch_by_keys`.  The run's
-    files go to a folder named for its inputs and are replaced by a rerun, so a restart
-    after a stop writes no record twice.
+    files go to a folder named for the requested keys and are replaced by a rerun, so a restart
+    after a stop writes no record twice and another request list adds its own files.
     """
     requests = _requests(spark, tables)
     fetched = source if source is not None else ex.key_list_filter(_registry(spark, tables), requests, KEY)
-    lines = registry_lines(fetched)
-    folder = _run_folder(out or work_path(spark, "registry-keys-csv"), tables, chunksize)
+    lines = _stored(spark, registry_lines(fetched))
+    keys = requests.select(KEY).dropna().distinct()
+    folder = _run_folder(out or work_path(spark, "registry-keys-csv"), keys)
     export_csv(lines, fetched.columns, folder, mode="overwrite")
     return lines
 

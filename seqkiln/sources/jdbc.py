@@ -8,12 +8,16 @@ first, so a key repeated in the request list or across batches fetches its rows
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 from collections.abc import Callable
+from zoneinfo import ZoneInfo
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from seqkiln.functions.ranking import with_dense_position
 
@@ -25,29 +29,41 @@ def keyed_batches(keys: DataFrame, key: str, chunksize: int) -> DataFrame:
     return placed.select(key, F.floor(F.col("_pos") / F.lit(chunksize)).cast("long").alias("batch"))
 
 
-def _as_schema_types(pdf: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    """Convert DB-API values to the pandas types Arrow maps onto ``schema``.
-
-    Drivers differ in what they return (SQLite gives dates as text, integers with
-    missing values turn into floats), so each column is converted by its declared type.
+def _converted(value: object, kind: T.DataType, zone: str) -> object:
+    """A DB-API value as Arrow takes it for ``kind``; drivers may give dates as text and flags as numbers."""
+    if isinstance(kind, T.DateType):
+        if isinstance(value, str):
+            value = dt.datetime.fromisoformat(value)
+        if isinstance(value, dt.datetime):
+            if value.time() != dt.time():
+                raise ValueError(f"{value} is not a date")
+            value = value.date()
+    elif isinstance(kind, T.TimestampType | T.TimestampNTZType):
+        if isinstance(value, str):
+            value = dt.datetime.fromisoformat(value)
+        if isinstance(kind, T.TimestampType) and value.tzinfo is None:
+            value = value.replace(tzinfo=ZoneInfo(zone))
+    elif isinstance(kind, T.BooleanType) and value in (0, 1):
+        value = bool(value)
+    elif isinstance(kind, T.IntegralType) and isinstance(value, float | decimal.Decimal):
+        if value != int(value):
+            raise ValueError(f"{value} is not a whole number")
+        value = int(value)
+    elif isinstance(kind, T.DoubleType | T.FloatType) and isinstance(value, int | decimal.Decimal):
+        value = float(value)
+    return value
+
+
+def typed_table(rows: list[tuple], schema: T.StructType, zone: str = "UTC") -> pa.Table:
+    """Database rows as an Arrow table with every value unchanged.
+
+    A value that does not fit its column's type raises an error; only a database null becomes null.
     """
-    out = {}
-    for field in schema.fields:
-        s = pdf[field.name]
-        dt = field.dataType
-        if isinstance(dt, T.DateType):
-            d = pd.to_datetime(s, errors="coerce")
-            out[field.name] = d.dt.date.astype(object).where(d.notna(), None)
-        elif isinstance(dt, T.TimestampType | T.TimestampNTZType):
-            out[field.name] = pd.to_datetime(s, errors="coerce")
-        elif isinstance(dt, T.LongType | T.IntegerType | T.ShortType | T.ByteType):
-            width = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}[type(dt)]
-            out[field.name] = pd.to_numeric(s, errors="coerce").astype(width)
-        elif isinstance(dt, T.DoubleType | T.FloatType):
-            out[field.name] = pd.to_numeric(s, errors="coerce").astype("float64")
-        else:
-            out[field.name] = s
-    return pd.DataFrame(out, columns=schema.fieldNames())
+    columns = []
+    for i, field in enumerate(schema.fields):
+        values = [None if row[i] is None else _converted(row[i], field.dataType, zone) for row in rows]
+        columns.append(pa.array(values, to_arrow_type(field.dataType)))
+    return pa.Table.from_arrays(columns, names=schema.fieldNames())
 
 
 def select_in_statement(table: str, key: str, n_keys: int, paramstyle: str = "qmark") -> str:
@@ -70,22 +86,17 @@ def fetch_by_keys(
     ``connect`` opens a DB-API connection on the executor (it must be picklable);
     ``schema`` is the result's schema, in the table's column order.
     """
-    names = schema.fieldNames()
+    zone = keys.sparkSession.conf.get("spark.sql.session.timeZone")
 
-    def fetch(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = [v for v in pdf[key].tolist()]
-        if not values:
-            return pd.DataFrame(columns=names)
+    def fetch(batch: pa.Table) -> pa.Table:
+        values = batch[key].to_pylist()
         conn = connect()
         try:
             cur = conn.cursor()
             cur.execute(select_in_statement(table, key, len(values), paramstyle), values)
-            rows = cur.fetchall()
-            cols = [d[0] for d in cur.description]
+            return typed_table(cur.fetchall(), schema, zone)
         finally:
             conn.close()
-        out = pd.DataFrame.from_records(rows, columns=cols)
-        return _as_schema_types(out.rename(columns={c: n for c, n in zip(cols, names)}), schema)
 
     batches = keyed_batches(keys, key, chunksize)
-    return batches.groupBy("batch").applyInPandas(fetch, schema)
+    return batches.groupBy("batch").applyInArrow(fetch, schema)

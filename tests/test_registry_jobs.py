@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import io
 import math
@@ -11,8 +12,9 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from seqkiln.operators.evaluation import SeparableError, fit_logit
 from seqkiln.plans import registry_jobs as rj
-from seqkiln.sources.jdbc import fetch_by_keys, select_in_statement
+from seqkiln.sources.jdbc import fetch_by_keys, select_in_statement, typed_table
 from tests.conftest import assert_matches_sql, duck_rows, tables_dir
 
 CASES = [
@@ -149,3 +151,39 @@ def test_fetch_by_keys_binds_values_in_batches(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     got = fetch_by_keys(keys, "k", _FakeConnection, "t", schema, chunksize=7).collect()
     assert sorted(r.k for r in got) == sorted([f"k{i}" for i in range(0, 50, 2)] + ["o'b"])
+
+
+def test_database_values_stay_as_they_are():
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("day", T.DateType())])
+    rows = [(2**60 + 1, "9999-12-31"), (None, None)]
+    assert typed_table(rows, schema).to_pylist() == [{"n": 2**60 + 1, "day": dt.date(9999, 12, 31)}, {"n": None, "day": None}]
+    for row in [(1.5, None), ("many", None), (1, "soon")]:
+        with pytest.raises((ValueError, TypeError)):
+            typed_table([row], schema)
+
+
+def test_another_request_list_adds_files_and_a_rerun_none(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    registry = rj._registry(spark, tables_dir("odd")).where("mrn is not null")
+    registry.write.parquet(os.path.join(tables, "patient_registry.parquet"))
+    keys = [r.mrn for r in registry.select("mrn").distinct().orderBy("mrn").limit(4).collect()]
+    runs = []
+    for wanted in (keys[:2], keys[2:], keys[2:]):
+        requests = spark.createDataFrame([(k,) for k in wanted], "mrn string")
+        requests.write.mode("overwrite").parquet(os.path.join(tables, "extract_requests.parquet"))
+        rj.extract_keys_to_csv(spark, tables, out=out)
+        runs.append(set(os.listdir(out)))
+    assert [len(r) for r in runs] == [1, 2, 2]
+
+
+@pytest.mark.parametrize("rows", [[(0.0, 0), (0.0, 1), (1.0, 1), (1.0, 1)], [(0.0, 0), (1.0, 1)]])
+def test_logistic_fit_refuses_separable_classes(spark, rows):
+    data = spark.createDataFrame([([x], y) for x, y in rows], "vector array<double>, flag int")
+    with pytest.raises(SeparableError):
+        fit_logit(data)
+
+
+def test_logistic_fit_of_overlapping_classes(spark):
+    rows = [(0.0, 0)] * 3 + [(0.0, 1)] + [(1.0, 1)] * 3 + [(1.0, 0)]
+    data = spark.createDataFrame([([x], y) for x, y in rows], "vector array<double>, flag int")
+    assert fit_logit(data).tolist() == pytest.approx([-math.log(3), 2 * math.log(3)])
