@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 # Characters trimmed from both ends of a day text before it is parsed.
 TRIM_CHARS = " \t\n\r\x0b\x0c"
@@ -37,6 +38,14 @@ def parse_day(text: Column, strict: bool = False) -> Column:
     return value
 
 
+def day_number(df: DataFrame, column: str, strict: bool = False) -> Column:
+    """The day in ``column`` as a number: whole days since 1970-01-01 for dates and timestamps,
+    the parsed text otherwise (see :func:`parse_day`)."""
+    if isinstance(df.schema[column].dataType, (DateType, TimestampType, TimestampNTZType)):
+        return F.unix_date(F.to_date(column)).cast("double")
+    return parse_day(F.col(column), strict=strict)
+
+
 def round_step(day: Column) -> Column:
     """Round a numeric day to a whole step, exact halves to the even neighbour."""
     return F.bround(day, 0).cast("long")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqkiln.functions.days import parse_day, round_step
+from seqkiln.functions.days import day_number, round_step
 
 
 @dataclass(frozen=True)
@@ -48,23 +48,23 @@ def select_by_position(df: DataFrame, positions: list[int], names: list[str]) ->
 
 def with_parsed_day(df: DataFrame, cols: EventColumns = FEED, out: str = "day", strict: bool = False) -> DataFrame:
     """Add ``out`` (double): the day text read leniently, and ``<out>_ok``."""
-    day = parse_day(F.col(cols.time), strict=strict)
+    day = day_number(df, cols.time, strict=strict)
     return df.withColumn(out, day).withColumn(f"{out}_ok", F.col(out).isNotNull())
 
 
-def rejection_reason(cols: EventColumns = FEED) -> Column:
-    """Why a row cannot enter sequence building (first reason that applies), or null."""
+def rejection_reason(df: DataFrame, cols: EventColumns = FEED) -> Column:
+    """Why a row of ``df`` cannot enter sequence building (first reason that applies), or null."""
     token = F.col(cols.token)
     return (
         F.when(F.col(cols.entity).isNull(), F.lit(REASON_NULL_ENTITY))
         .when(token.isNull() | (token == F.lit("")), F.lit(REASON_NULL_TOKEN))
-        .when(parse_day(F.col(cols.time)).isNull(), F.lit(REASON_BAD_DAY))
+        .when(day_number(df, cols.time).isNull(), F.lit(REASON_BAD_DAY))
     )
 
 
 def rejected_rows(df: DataFrame, cols: EventColumns = FEED) -> DataFrame:
     """Every row that fails validation, unchanged, with a ``reason`` column."""
-    return df.withColumn("reason", rejection_reason(cols)).where(F.col("reason").isNotNull())
+    return df.withColumn("reason", rejection_reason(df, cols)).where(F.col("reason").isNotNull())
 
 
 def clean_events(df: DataFrame, cols: EventColumns = FEED) -> DataFrame:
@@ -72,7 +72,7 @@ def clean_events(df: DataFrame, cols: EventColumns = FEED) -> DataFrame:
 
     Duplicates are kept; see :func:`distinct_events`.
     """
-    day = parse_day(F.col(cols.time))
+    day = day_number(df, cols.time)
     token = F.col(cols.token)
     return df.where(
         F.col(cols.entity).isNotNull() & token.isNotNull() & (token != F.lit("")) & day.isNotNull()
@@ -89,7 +89,7 @@ def dedup_rows(df: DataFrame, cols: EventColumns = FEED) -> DataFrame:
 
     Nulls count as equal to nulls; unparseable day text becomes a null day.
     """
-    parsed = df.withColumn(cols.time, parse_day(F.col(cols.time)))
+    parsed = df.withColumn(cols.time, day_number(df, cols.time))
     return parsed.groupBy(*cols.event_key).agg(F.min(cols.arrival).alias(cols.arrival))
 
 

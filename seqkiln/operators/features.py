@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqkiln.sources.tables import store_counted
+
 SEQUENCE_KEY = ["patient_key", "split", "shard"]
 
 
@@ -86,6 +88,30 @@ def align(seqs: DataFrame, labels: DataFrame, strict: bool = True) -> DataFrame:
     return seqs.join(labs, SEQUENCE_KEY)
 
 
+def align_counted(seqs: DataFrame, labels: DataFrame, out: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Sequences paired with their outcome, and how many rows had no partner.
+
+    One join serves both: the pairs are stored in ``<out>/rows`` and ``unlabelled_sequences``,
+    ``labels_without_sequence`` and ``conflicting_labels`` in ``<out>/counts``.  Two different
+    outcomes for one sequence fail.
+    """
+    labs = labels.groupBy(*SEQUENCE_KEY).agg(F.min("outcome").alias("outcome"), F.count_distinct("outcome").alias("_n"))
+    both = seqs.withColumn("_s", F.lit(1)).join(labs, SEQUENCE_KEY, "full")
+    paired, counts = store_counted(
+        both,
+        F.col("_s").isNotNull() & F.col("_n").isNotNull(),
+        {
+            "unlabelled_sequences": F.count_if(F.col("_n").isNull()),
+            "labels_without_sequence": F.count_if(F.col("_s").isNull()),
+            "conflicting_labels": F.count_if(F.col("_s").isNotNull() & (F.col("_n") > 1)),
+        },
+        out,
+    )
+    if counts["conflicting_labels"]:
+        raise AlignmentError(f"{counts['conflicting_labels']} sequences have conflicting labels")
+    return paired.drop("_s", "_n"), counts
+
+
 def trainer_rows(aligned: DataFrame, width: int) -> DataFrame:
     """Recurrent-model rows: multi-hot inputs and next-step targets, next gaps and the outcome."""
     n = F.size("tokens")

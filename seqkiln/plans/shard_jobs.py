@@ -7,6 +7,8 @@ partition pruning selects the requested shards.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from seqkiln.sources import pickles as pk
 from seqkiln.sources import shards as sh
 from seqkiln.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 SEQUENCES = "visit_sequences"
 LABELS = "sequence_labels"
 VOCABULARY = "seed_vocabulary"
@@ -173,19 +177,17 @@ FROM visit_sequences WHERE len(tokens) >= 2
 """
 
 
-def trainer_inputs(spark: SparkSession, tables: str, splits=("train",)) -> DataFrame:
-    """Recurrent-model rows of the chosen splits' labelled sequences."""
-    seqs = _sequences(spark, tables).where(F.col("split").isin(list(splits)))
-    labels = _labels(spark, tables).where(F.col("split").isin(list(splits)))
-    aligned = ft.align(seqs, labels, strict=False)
-    return ft.trainer_rows(aligned, _width(spark, tables))
-
+def trainer_inputs(spark: SparkSession, tables: str, splits=("train",), out: str | None = None) -> DataFrame:
+    """Recurrent-model rows of the chosen splits' labelled sequences.
 
-def trainer_input_counts(spark: SparkSession, tables: str, splits=("train",)) -> dict[str, int]:
-    """Unlabelled sequences and labels without a sequence in the chosen splits."""
+    The numbers of unlabelled sequences and of labels without a sequence are stored as JSON in
+    ``<out>/counts`` (by default in a fresh work folder) and logged.
+    """
     seqs = _sequences(spark, tables).where(F.col("split").isin(list(splits)))
     labels = _labels(spark, tables).where(F.col("split").isin(list(splits)))
-    return ft.check_alignment(seqs, ft.distinct_labels(labels))
+    aligned, counts = ft.align_counted(seqs, labels, out)
+    _log.info("trainer inputs: %s", counts)
+    return ft.trainer_rows(aligned, _width(spark, tables))
 
 
 TRAINER_INPUTS_SQL = """

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqkiln.functions.days import parse_day, round_step
+from seqkiln.functions.days import day_number, round_step
 from seqkiln.functions.ranking import with_dense_position
 from seqkiln.operators import sequences as sq
 from seqkiln.operators.events import FEED, EventColumns
@@ -62,7 +62,7 @@ class StreamPaths:
 
 def clean_arrivals(feed: DataFrame, cols: EventColumns = FEED) -> DataFrame:
     """Valid rows as events with their arrival day (works on a stream or a table)."""
-    day = parse_day(F.col(cols.time))
+    day = day_number(feed, cols.time)
     token = F.col(cols.token)
     return feed.where(
         F.col(cols.entity).isNotNull() & token.isNotNull() & (token != F.lit("")) & day.isNotNull()

@@ -110,3 +110,13 @@ def test_predict_and_error_rate(spark):
     truth = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (3, 1)], "note_id long, flag int")
     r = evl.error_rate(scored, truth).first()
     assert (r.n, r.errors, r.rate) == (4, 1, 0.25)
+
+
+def test_rows_without_a_vector_are_counted(spark):
+    vectors = spark.createDataFrame([(1, [0.0]), (2, [3.0]), (3, []), (4, None), (5, [None])], "note_id long, vector array<float>")
+    rows, counts = evl.predict_counted(vectors, [0.0, 1.0])
+    assert sorted((r.note_id, r.prediction) for r in rows.collect()) == [(1, 0), (2, 1)] and counts == {"left_out": 3}
+    notes = spark.createDataFrame([(1, 0), (2, 1), (7, 1)], "note_id long, flag int")
+    rows, counts = evl.lookup_vectors_counted(notes, vectors)
+    assert sorted((r.note_id, r.flag, r.vector) for r in rows.collect()) == [(1, 0, [0.0]), (2, 1, [3.0])]
+    assert rows.columns == ["note_id", "flag", "vector"] and counts == {"without_vector": 1}

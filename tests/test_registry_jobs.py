@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import types as T
 
 from seqkiln.operators.evaluation import SeparableError, fit_logit
+from seqkiln.operators import extraction as ex
 from seqkiln.plans import registry_jobs as rj
 from seqkiln.sources.jdbc import fetch_by_keys, select_in_statement, typed_table
 from tests.conftest import assert_matches_sql, duck_rows, tables_dir
@@ -187,3 +188,10 @@ def test_logistic_fit_of_overlapping_classes(spark):
     rows = [(0.0, 0)] * 3 + [(0.0, 1)] + [(1.0, 1)] * 3 + [(1.0, 0)]
     data = spark.createDataFrame([([x], y) for x, y in rows], "vector array<double>, flag int")
     assert fit_logit(data).tolist() == pytest.approx([-math.log(3), 2 * math.log(3)])
+
+
+def test_row_ranges_near_the_start_and_further_on_agree(spark):
+    table = spark.range(0, 36_000, 3).withColumnRenamed("id", "key")
+    for skip in (0, 9_990, 9_995, 11_995, 20_000):
+        got = ex.row_range(table, ["key"], skip, 10).collect()
+        assert sorted((r.position, r.key) for r in got) == [(i, 3 * i) for i in range(skip, min(skip + 10, 12_000))]

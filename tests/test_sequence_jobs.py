@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from seqkiln.operators import events as ev
+from seqkiln.operators import sequences as sq
+from seqkiln.operators import vocab as vc
 from seqkiln.plans import sequence_jobs as sj
 from tests.conftest import DATA_ROOT, assert_matches_sql, tables_dir
 
@@ -75,5 +79,33 @@ def test_entity_split_is_reproducible_and_balanced(spark):
         assert abs(k - n * p) <= 4 * (n * p * (1 - p)) ** 0.5
 
 
+def test_sequence_of_a_small_feed(spark):
+    """Half days, repeats, two coding systems and tied counts, worked out by hand; dates give the same."""
+    feed = [
+        (1, "10", "B", "x"), (1, "10.0", "B", "x"), (1, " 10.5", "A", "x"), (1, "11.5", "A", "x"),
+        (1, "11.5", "A", "y"), (1, "13", "C", "x"), (1, "n/a", "C", "x"), (2, "3", None, "x"), (None, "3", "C", "x"),
+    ]
+    events = spark.createDataFrame(feed, "patient_key long, service_day string, code string, code_system string")
+    stepped = ev.distinct_step_events(ev.clean_events(events))
+    assert sorted((r.t, r.code, r.code_system) for r in stepped.collect()) == [
+        (10, "A", "x"), (10, "B", "x"), (12, "A", "x"), (12, "A", "y"), (13, "C", "x"),
+    ]
+    vocabulary = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "token string, token_id int")
+    baskets = sq.step_baskets(vc.encode_tokens(stepped, vocabulary, how="inner"))
+    row = sq.nest_sequences(baskets, min_steps=3).first()
+    assert (row.times, row.tokens, row.gaps) == ([10, 12, 13], [[1, 2], [1, 1], [3]], [0, 2, 1])
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
+def test_dates_count_as_whole_days(spark, kind):
+    events = spark.createDataFrame([(1, "A", "x", 20), (1, "B", "x", -1)], "patient_key long, code string, code_system string, n int")
+    dated = events.withColumn("service_day", F.expr(f"cast(date_add(date'1970-01-01', n) as {kind})"))
+    if kind != "date":
+        dated = dated.withColumn("service_day", F.expr("service_day + interval 18 hours"))
+    got = ev.with_step(ev.clean_events(dated)).collect()
+    assert sorted((r.code, r.t) for r in got) == [("A", 20), ("B", -1)]
+    assert ev.rejected_rows(dated).count() == 0
+
+
 def test_data_root_is_set():
     assert os.path.isdir(DATA_ROOT)

@@ -67,6 +67,23 @@ def test_conflicting_labels_fail(spark):
         ft.align(seqs, labels, strict=False)
 
 
+def test_alignment_counts_are_stored_with_the_pairs(spark, scratch):
+    keys = "patient_key long, split string, shard int"
+    seqs = spark.createDataFrame([(1, "train", 1, [0]), (2, "train", 1, [0]), (3, "train", 1, [0])], f"{keys}, gaps array<bigint>")
+    labels = spark.createDataFrame(
+        [(1, "train", 1, 0), (1, "train", 1, 0), (2, "train", 2, 1), (9, "train", 1, 0), (9, "train", 1, 1)], f"{keys}, outcome int"
+    )
+    out = os.path.join(scratch, "aligned")
+    pairs, counts = ft.align_counted(seqs, labels, out)
+    assert [(r.patient_key, r.outcome) for r in pairs.collect()] == [(1, 0)]
+    assert counts == {"unlabelled_sequences": 2, "labels_without_sequence": 2, "conflicting_labels": 0}
+    assert spark.read.json(f"{out}/counts").first().asDict() == counts
+    none, counts = ft.align_counted(seqs.limit(0), labels.limit(0))
+    assert none.count() == 0 and set(counts.values()) == {0}
+    with pytest.raises(ft.AlignmentError, match="conflicting"):
+        ft.align_counted(seqs, labels.where("patient_key = 9").withColumn("patient_key", F.lit(1).cast("long")))
+
+
 def test_shard_shuffle_is_a_seeded_permutation(spark):
     folder = tables_dir("sf0.1")
     a = shj.shard_shuffle(spark, folder, seed=1, epoch=0).collect()
