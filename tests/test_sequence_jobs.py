@@ -107,5 +107,11 @@ def test_dates_count_as_whole_days(spark, kind):
     assert ev.rejected_rows(dated).count() == 0
 
 
+def test_small_chunks_match_sql(spark):
+    folder = tables_dir("sf0.01")
+    assert "200000" in sj.CHUNK_ASSIGN_SQL
+    assert_matches_sql(sj.chunk_assign(spark, folder, nrows=5000), sj.CHUNK_ASSIGN_SQL.replace("200000", "5000"), folder)
+
+
 def test_data_root_is_set():
     assert os.path.isdir(DATA_ROOT)
