@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, copied as they are or edited.
 
-Short word runs of the test items that are rare in the corpus are looked up in every document, and
-where one is found, Smith-Waterman alignment compares the whole item with the words around it.
+Short word runs of the test items, all but a few very common ones, are looked up in every document,
+and where one is found, Smith-Waterman alignment compares the whole item with the words around it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,15 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best
 
 
+def spare_runs(words: np.ndarray, least: float) -> np.ndarray:
+    """How many runs of items with so many words can be left out, and every edited copy still has another.
+
+    A changed or missing word costs a match and a penalty, and breaks as many runs as a run has words.
+    """
+    edits = np.floor(_MATCH * (1 - least) * words / (_MATCH - _MISMATCH) + 1e-9)
+    return np.maximum(words - _RUN + 1 - _RUN * edits - 1, 0).astype(int)
+
+
 class Items:
     """Word hashes of the test items of one block, and their word runs."""
 
@@ -69,17 +78,20 @@ class Items:
         runs = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
         starts = np.repeat(places, high - low) - self.place[runs]
         order = np.lexsort([starts, self.item[runs]])
-        done = (-1, 0)
+        done, tried = (-1, 0), None
         for item, start in zip(self.item[runs][order].tolist(), starts[order].tolist()):
             words = self.words[item]
-            if done[0] == item and start + len(words) // 2 < done[1]:
+            if tried == (item, start) or done[0] == item and start + len(words) // 2 < done[1]:
                 continue
+            tried = item, start
             slack = len(words) // 2 + 2
             a, b = max(start - slack, 0), min(start + len(words) + slack, len(own))
             if start >= 0 and np.array_equal(own[start : start + len(words)], words):
                 done = (item, start + len(words))
                 yield item, start, done[1], 1.0
                 continue
+            if (words[:, None] == own[a:b]).any(1).sum() < least * len(words):
+                continue  # too few common words for any alignment
             score, end = align(words, own[a:b])
             if score >= least * _MATCH * len(words):
                 _, size = align(words[::-1], own[a : a + end][::-1])
@@ -104,8 +116,9 @@ def _searched(docs: DataFrame, items: pd.DataFrame, kind: object, text: str, lea
     counts = docs.select(F.explode(runs(F.col(text))).alias("run")).groupBy("run").count().toPandas()
     numbers = dict(zip(counts["run"].to_numpy(np.int64).view(np.uint64).tolist(), counts["count"]))
     seen = np.array([numbers.get(h, 0) for h in index.hashes.tolist()])
-    middle = pd.Series(seen).groupby(index.item).transform("median").to_numpy()
-    index.keep((seen > 0) & (seen <= middle))
+    spare = spare_runs(np.array([len(w) for w in index.words], int), least)
+    rank = pd.Series(-seen).groupby(index.item).rank(method="first").to_numpy()  # 1 for an item's most common run
+    index.keep((seen > 0) & (rank > spare[index.item]))
     passage = pa.struct([("item_id", ids.type), ("start", pa.int64()), ("end", pa.int64()), ("similarity", pa.float64())])
 
     @F.arrow_udf(f"array<struct<item_id:{kind.simpleString()},start:bigint,end:bigint,similarity:double>>")
@@ -135,9 +148,10 @@ def find_passages(
     """Add ``passages``: the test items that each document holds.
 
     A passage has the item's id, its byte range in the UTF-8 text and its similarity: the alignment
-    score as a share of the item's own, at least ``least``.  The rarer half of the word runs of each
-    item are its seeds, so an item always has seeds, however often it was copied.  Null and empty
-    texts hold nothing; items without words, or below three words inside a longer text, are not found.
+    score as a share of the item's own, at least ``least``.  Only so many of an item's most common word
+    runs are passed over that a copy with changed or missing words always keeps another; a copy with
+    words put in is found if three words in a row are left.  Null and empty texts hold nothing; items
+    without words, or below three words inside a longer text, are not found.
     Documents stay where they are; items are read in blocks of bounded size, so that any number can be searched.
     """
     items = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("text is not null")

@@ -160,6 +160,21 @@ def test_benchmark_items_are_found_copied_and_edited(spark):
     assert rows[0][1].encode()[place.start : place.end].decode() == items[0][1] and place.similarity == 1
 
 
+@pytest.mark.parametrize("every", [4, 5])
+@pytest.mark.parametrize("intact", [0, 3])
+def test_edited_items_are_found_with_and_without_intact_copies(spark, every, intact):
+    rng = random.Random(8)
+    items = [(i, _text(rng, 20 + 4 * i)) for i in range(10)]
+    # Deliberately edited copies, made up for this test.
+    edited = [(i, " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(t.split()))) for i, t in items]
+    rows = [(i, f"{_text(rng, 50)} {t} {_text(rng, 50)}") for i, t in edited]
+    rows += [(100 + i, t) for i, t in items for _ in range(intact)]
+    found = contamination.find_passages(
+        spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    ).collect()
+    assert all([p.item_id for p in r.passages] == [r.doc_id % 100] for r in found)
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark):
     import corpus_pipeline
 
