@@ -3,7 +3,8 @@
 A text is a normalised TF-IDF vector of its letter n-grams (one to three letters, hashed).  The
 texts of each language are clustered, since one language holds several kinds of text, and a new
 text takes the language of the most similar cluster centre.  Texts that are further from every
-centre than any text of about their length seen in training are not accepted.
+centre than nearly all texts of about their length, measured on texts kept out of the fit, are not
+accepted.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from seqkiln.llm.texts import with_fields
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
+_PARTS = 5  # each is kept out of one fit in turn
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -65,6 +67,19 @@ def _size_class(counts: np.ndarray) -> np.ndarray:
     return np.log2(counts.sum(-1) + 1).astype(int)
 
 
+def _limits(similar: np.ndarray, sizes: np.ndarray, rejected: float) -> np.ndarray:
+    """For each size class, the similarity that a share ``rejected`` of the texts of about that size misses.
+
+    A class with few texts takes in the classes next to it, so that no single odd text sets a limit.
+    """
+    limits, enough = np.zeros(64), min(len(sizes), 2 / rejected)
+    for size in range(64 if len(sizes) else 0):
+        apart = np.abs(sizes - size)
+        near = apart <= np.partition(apart, int(enough) - 1)[int(enough) - 1]
+        limits[size] = np.quantile(similar[near], rejected, method="lower")
+    return limits
+
+
 @dataclass
 class LanguageCentres:
     languages: list[str]  # of each centre
@@ -82,14 +97,15 @@ def fit_centres(
     lang: str = "lang",
     clusters: int = 4,
     fit_rows: int = 4000,
-    slack: float = 0.5,
+    rejected: float = 0.01,
     seed: int = 0,
 ) -> LanguageCentres:
     """Learn the centres from texts of known language.
 
     About ``fit_rows`` rows are drawn, shared out evenly over the languages; rows with a null
-    text or language, or without a letter, teach nothing.  ``slack`` times the least similarity
-    seen in training is still accepted.  Without any usable row every text is undetermined.
+    text or language, or without a letter, teach nothing.  The least similarity that is accepted
+    would turn away about a share ``rejected`` of new texts in the known languages; it is measured on
+    each fifth of the rows with centres of the others.  Without any usable row every text is undetermined.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
@@ -108,14 +124,20 @@ def fit_centres(
     if not len(counts):
         return model
     vectors, rng = model.vectors(counts), np.random.default_rng(seed)
+    similar = np.full(len(langs), -1.0)
     for name in sorted(set(langs)):
-        found = _clustered(vectors[langs == name], clusters, rng)
+        own = np.flatnonzero(langs == name)
+        part = rng.permutation(len(own)) % _PARTS
+        found = _clustered(vectors[own], clusters, rng)
         model.languages += [name] * len(found)
         model.centres = np.concatenate([model.centres, found]).astype(np.float32)
-    reach = np.full(64, np.inf)
-    np.minimum.at(reach, _size_class(counts), (vectors @ model.centres.T).max(1))
-    reach = np.minimum.accumulate(reach[::-1])[::-1]
-    model.reach = slack * np.where(np.isinf(reach), reach.min(), reach)
+        for k in range(_PARTS if len(own) > 1 else 0):
+            out = own[part == k]
+            if len(out):
+                others = _clustered(vectors[own[part != k]], clusters, rng)
+                similar[out] = (vectors[out] @ others.T).max(1)
+    tried = similar >= 0  # a language's only text says nothing about others
+    model.reach = _limits(similar[tried], _size_class(counts)[tried], rejected)
     return model
 
 

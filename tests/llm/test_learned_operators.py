@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seqkiln.llm import language, page_text, secret_scan, toxicity
 from seqkiln.llm import jobs
@@ -43,6 +44,16 @@ def test_held_out_languages_are_right(spark):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.98
 
 
+@pytest.mark.parametrize("unknown", ["en", "de", "fr", "es"])
+def test_unknown_languages_are_turned_away_and_known_ones_kept(spark, unknown):
+    docs = spark.read.parquet(tables_dir("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
+    learned = docs.where((F.col("lang") != unknown) & (F.col("doc_id") % 5 != 0))
+    new = docs.where((F.col("lang") == unknown) | (F.col("doc_id") % 5 == 0))
+    rows = language.identify_languages(new, language.fit_centres(learned)).collect()
+    assert np.mean([r.accepted for r in rows if r.lang == unknown]) < 0.1
+    assert np.mean([r.accepted for r in rows if r.lang != unknown]) > 0.95
+
+
 def test_segments_equal_a_plain_search():
     rng = random.Random(3)
     for _ in range(200):
