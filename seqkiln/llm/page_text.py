@@ -1,8 +1,8 @@
 """Main text of web pages, with the templates of their sites removed.
 
-Every element subtree is hashed, and Spark counts on how many different pages of a host it occurs:
-subtrees that recur are the site's menus, notices and footers, and are deleted.  What a template
-leaves on a host with few pages is recognised by its markup.
+Every element subtree outside the article is hashed, and Spark counts on how many different pages of
+a host it occurs: subtrees on a good share of them are the site's menus, notices and footers, and are
+deleted.  What a template leaves on a host with few pages is recognised by its markup.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ _ASIDE_NAMES = re.compile(
     re.I,
 )
 _MAIN = {"article", "main"}
-_CONTAINERS = set("div section header footer nav aside form table ul ol dl".split())
-_BLOCKS = _CONTAINERS | _MAIN | set(
-    "html body p h1 h2 h3 h4 h5 h6 li tr td th dt dd blockquote pre figure figcaption address fieldset hr br head dialog menu".split()
+_NEAR_COPY = 0.8  # a page with this share of its text on other pages too is a copy
+_BLOCKS = _MAIN | set(
+    "div section header footer nav aside form table ul ol dl html body p h1 h2 h3 h4 h5 h6 li tr td th dt dd blockquote pre figure figcaption address fieldset hr br head dialog menu".split()
 )
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 # An open element that the start of the same kind of element ends, and where the search for it stops.
@@ -53,13 +53,13 @@ class _Element:
         self.parts, self.holds_main = [tag], False
 
 
-def parse(source: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
+def parse(source: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int, int]]]:
     """Blocks of text as (text, beside the article, in a main element), and subtrees that may go.
 
-    A subtree is (hash, first block, block after the last).  Elements around or at the main element
-    are none, and neither are paragraphs in it, so that an article keeps sentences that others share.
+    A subtree is (hash, first block, block after the last, characters that are not beside the article).
+    Elements around, at or in the main element are none, so that an article keeps what others share.
     """
-    blocks, subtrees, text = [], [], []
+    blocks, subtrees, text, sizes = [], [], [], [0]
     stack = [_Element("", 0, False, False)]
 
     def end_block() -> None:
@@ -68,6 +68,7 @@ def parse(source: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, in
         if words:
             top = stack[-1]
             blocks.append((words, top.aside, top.main))
+            sizes.append(sizes[-1] + (0 if top.aside else len(words)))
             top.parts.append(words)
 
     def close() -> None:
@@ -76,9 +77,9 @@ def parse(source: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, in
         digest = xxhash.xxh64_intdigest("\x00".join(done.parts)) - (1 << 63)
         stack[-1].parts.append(f"\x01{digest}")
         stack[-1].holds_main |= done.holds_main or done.tag in _MAIN
-        free = done.tag in _CONTAINERS if stack[-1].main else done.tag in _BLOCKS - {"html", "body"}
-        if free and not done.holds_main and done.tag not in _MAIN and done.first < len(blocks):
-            subtrees.append((digest, done.first, len(blocks)))
+        free = not stack[-1].main and not done.holds_main and done.tag in _BLOCKS - _MAIN - {"html", "body"}
+        if free and sizes[-1] > sizes[done.first]:
+            subtrees.append((digest, done.first, len(blocks), sizes[-1] - sizes[done.first]))
 
     at = 0
     for found in _MARKUP.finditer(source):
@@ -120,32 +121,75 @@ def parse(source: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, in
     return blocks, subtrees
 
 
-def extract_text(pages: DataFrame, url: str = "url", source: str = "html", least_pages: int = 3) -> DataFrame:
+def _identity(blocks: list[tuple[str, bool, bool]]) -> tuple[int, int]:
+    """What tells a page from others, and its characters if it has no main element (else 0).
+
+    Copies of an article share its longest block, even if they are edited elsewhere.
+    """
+    own = [text for text, aside, _ in blocks if not aside]
+    main = [text for text, aside, main in blocks if main and not aside]
+    told = max(main, key=len) if main else "\x00".join(own)
+    return xxhash.xxh64_intdigest(told) - (1 << 63), 0 if main else sum(map(len, own))
+
+
+def _templates(found: DataFrame, hosts: DataFrame, path: str, least_pages: int, least_share: float) -> DataFrame:
+    """The subtrees (``first``, ``last``) of each page that belong to the template of its host."""
+    spark = found.sparkSession
+    recurring = found.select("_host", "subtree", "body").distinct().groupBy("_host", "subtree").count()
+    recurring = recurring.where(F.col("count") >= least_pages).drop("count")
+    found.join(recurring, ["_host", "subtree"]).groupBy("_page", "_host", "body", "total").agg(
+        F.sort_array(F.collect_list(F.struct("first", (-F.col("last")).alias("end"), "chars", "subtree"))).alias("shared")
+    ).write.parquet(path)
+    # Subtrees are nested or apart: in this order, one that ends after all before it is an outermost one.
+    covered = F.aggregate(
+        "shared",
+        F.struct(F.lit(0).alias("last"), F.lit(0).alias("chars")),
+        lambda a, s: F.struct(
+            F.greatest(a["last"], -s["end"]).alias("last"), (a["chars"] + F.when(-s["end"] > a["last"], s["chars"]).otherwise(0)).alias("chars")
+        ),
+    )["chars"]
+    longest = F.array_max(F.transform("shared", lambda s: F.struct((s["first"] + s["end"] == -1).alias("single"), s["chars"], s["subtree"])))
+    near = covered >= _NEAR_COPY * F.col("total")
+    shared = spark.read.parquet(path).withColumn("near", near & (F.col("total") > 0))
+    shared = shared.withColumn("page", F.when(F.col("near"), longest["subtree"]).otherwise(F.col("body")))
+    copies = shared.where("near").groupBy("_host").agg((F.countDistinct("body") - F.countDistinct("page")).alias("copies"))
+    hosts = hosts.groupBy("_host").agg(F.countDistinct("body").alias("pages")).join(copies, "_host", "left")
+    subtrees = shared.select("_page", "_host", "page", F.inline("shared"))
+    counts = subtrees.groupBy("_host", "subtree").agg(F.countDistinct("page").alias("count")).where(F.col("count") >= least_pages)
+    least = least_share * (F.col("pages") - F.coalesce("copies", F.lit(0)))
+    kept = counts.join(hosts, "_host").where(F.col("count") >= least).select("_host", "subtree")
+    return subtrees.join(kept, ["_host", "subtree"]).select("_page", "first", (-F.col("end")).alias("last"))
+
+
+def extract_text(
+    pages: DataFrame, url: str = "url", source: str = "html", least_pages: int = 3, least_share: float = 0.25
+) -> DataFrame:
     """Replace the column ``source`` by ``text``, the article of each page, and its length ``n_chars``.
 
-    Subtrees on ``least_pages`` or more different pages of a host are deleted; pages with the same
-    blocks count as one, so a copied article is no template.  If a page has an article or main
-    element, only its text stays.  Blocks are joined by one space.  A null or empty page, or one
+    Subtrees on ``least_pages`` or more different pages of a host, and on a share ``least_share`` of
+    them, are deleted.  Copies count as one page, also with another title or a few edits, so a copied
+    article is no template.  If a page has an article or main element, all of its text stays, and only that.  Blocks are joined by one space.  A null or empty page, or one
     without an article, gives an empty text; pages without a URL share one host.
     """
     spark = pages.sparkSession
 
     @F.arrow_udf(
         "struct<blocks:array<struct<text:string,aside:boolean,main:boolean>>,"
-        "subtrees:array<struct<subtree:bigint,first:int,last:int>>,body:bigint>"
+        "subtrees:array<struct<subtree:bigint,first:int,last:int,chars:int>>,body:bigint,total:int>"
     )
     def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         block = pa.struct([("text", pa.string()), ("aside", pa.bool_()), ("main", pa.bool_())])
-        subtree = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
+        subtree = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("chars", pa.int32())])
         for sources in batches:
             rows = [parse(s.as_py() or "") for s in sources]
-            bodies = ["\x00".join(t for t, aside, _ in blocks if not aside) for blocks, _ in rows]
+            told = [_identity(blocks) for blocks, _ in rows]
             fields = [
                 pa.array([[dict(zip(("text", "aside", "main"), b)) for b in r[0]] for r in rows], pa.list_(block)),
-                pa.array([[dict(zip(("subtree", "first", "last"), s)) for s in r[1]] for r in rows], pa.list_(subtree)),
-                pa.array([xxhash.xxh64_intdigest(b) - (1 << 63) for b in bodies], pa.int64()),
+                pa.array([[dict(zip(("subtree", "first", "last", "chars"), s)) for s in r[1]] for r in rows], pa.list_(subtree)),
+                pa.array([body for body, _ in told], pa.int64()),
+                pa.array([total for _, total in told], pa.int32()),
             ]
-            yield pa.StructArray.from_arrays(fields, ["blocks", "subtrees", "body"])
+            yield pa.StructArray.from_arrays(fields, ["blocks", "subtrees", "body", "total"])
 
     path = work_path(spark, "pages")
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit(""))
@@ -155,13 +199,10 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", least
     ).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    found = stored.select("_host", "_page", "_p.body", F.inline("_p.subtrees"))
-    recurring = found.select("_host", "subtree", "body").distinct().groupBy("_host", "subtree").count()
-    recurring = recurring.where(F.col("count") >= least_pages).drop("count")
+    found = stored.select("_host", "_page", "_p.body", "_p.total", F.inline("_p.subtrees"))
+    gone = _templates(found, stored.select("_host", "_p.body"), work_path(spark, "recurring"), least_pages, least_share)
     path = work_path(spark, "templates")
-    found.join(recurring, ["_host", "subtree"]).groupBy("_page").agg(
-        F.collect_list(F.struct("first", "last")).alias("_gone")
-    ).write.parquet(path)
+    gone.groupBy("_page").agg(F.collect_list(F.struct("first", "last")).alias("_gone")).write.parquet(path)
 
     blocks = F.transform("_p.blocks", lambda b, i: F.struct(b["text"].alias("text"), b["main"].alias("main"), b["aside"].alias("aside"), i.alias("i")))
     left = F.filter(

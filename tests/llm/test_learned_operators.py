@@ -115,3 +115,18 @@ def test_templates_go_and_articles_stay(spark):
     assert [got[i] for i in range(5)] == [f"Story {i} & more second part {i}" for i in range(5)]
     assert (got[10], got[11], got[12], got[13]) == ("T xy z Shop", "", "", "plain <b>")
     assert all(got[20 + i] == "One copied story" for i in range(6))
+
+
+def test_text_that_some_pages_share_stays(spark):
+    story = " ".join(_texts("en", 3, 9))
+    page = lambda host, i, body: (f"{host}{i}", f"http://{host}.example/{i}", body)
+    shared = f"<div>{story}</div><ul><li>one</ul><table><tr><td>two</table>"
+    rows = [page("article", i, f"<article><h1>Title {i}</h1>{shared}</article>") for i in range(4)]
+    rows += [page("copies", i, f"<h1>Title {i}</h1>{shared}") for i in range(4)]
+    # A large site: every page has its notice, and three different stories quote the same paragraph.
+    texts = _texts("de", 40, 10)
+    rows += [page("large", i, f"<div>Our notice</div><p>{i} {t}</p>" + "<p>A quoted line</p>" * (i < 3)) for i, t in enumerate(texts)]
+    out = page_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    got = {r.page_id: r.text for r in out}
+    assert all(got[f"{host}{i}"] == f"Title {i} {story} one two" for host in ("article", "copies") for i in range(4))
+    assert all(got[f"large{i}"] == f"{i} {t}" + " A quoted line" * (i < 3) for i, t in enumerate(texts))
