@@ -1,7 +1,7 @@
 """Secrets in texts: credential-like strings, with false alarms removed by a random forest.
 
-Candidates are long strings of the characters that keys and tokens are made of.  The forest judges
-each by its length, character classes and transitions, the share of it that dictionary words
+Candidates are long strings of the characters that keys and tokens are made of, and all values that
+are assigned to the name of a credential, however short.  The forest judges each by its length, character classes and transitions, the share of it that dictionary words
 cover, the path it came from and the words next to it.
 """
 
@@ -25,12 +25,21 @@ from pyspark.sql import functions as F
 from seqkiln.llm.texts import words_of
 
 # Words that name a credential, and words that name harmless strings of the same look.
-_CREDENTIALS = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|access_?key|auth\w*|bearer|credentials?|private_?key", re.I)
+_CREDENTIALS = re.compile(
+    r"(?:[\w-]*[_-])?(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|secret|private)[_-]?key|auth(?!ors?$)\w*|bearer|credentials?)"
+    r"|\w*(?:password|passwd|passphrase|secret|token|(?:api|access|secret|private)key)",
+    re.I,
+)
+# A value after = or :, in quotes or up to a space; the name before the sign.
+_VALUES = re.compile(
+    rb"""[=:]>?[ \t]*(?:(?:bearer|basic)[ \t]+)?(?="((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'`,;<>()\[\]{}=:][^\s"'`,;<>()\[\]{}]*)(?![(\[]))""", re.I
+)
+_NAME = re.compile(rb"""([\w-]+)["']?[ \t]*[:=]?$""")
 _HARMLESS = re.compile(r"sha\d*|md5|commit|checksum|digest|uuid|guid|revision|hash|etag|example|sample|dummy|placeholder", re.I)
 _PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 _LEAST_BYTES = 16
 _NEIGHBOURS = 8  # hashed places for the words on either side
-_SEPARATORS = np.array([not (b < 128 and (chr(b).isalnum() or chr(b) in "+/=_-.")) for b in range(256)])
+_SEPARATORS = np.array([not (b < 128 and (chr(b).isalnum() or chr(b) in "+/_-.")) for b in range(256)])
 _MASK = "[secret]"
 
 
@@ -69,7 +78,7 @@ def describe(value: str, before: str, after: str, path: str, model: SecretModel)
     lower, size = value.lower(), len(value)
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "o" for c in value]
     pairs = [model.transitions.get(lower[i : i + 2], -12.0) for i in range(size - 1)]
-    left, right = re.findall(r"\w+", before)[-2:], re.findall(r"\w+", after)[:1]
+    left, right = re.findall(r"\w+(?:-\w+)*", before)[-2:], re.findall(r"\w+", after)[:1]
     hashed = [0.0] * 2 * _NEIGHBOURS
     for side, words in enumerate((left, right)):
         for word in words:
@@ -79,10 +88,10 @@ def describe(value: str, before: str, after: str, path: str, model: SecretModel)
         kinds.count("d") / size,
         kinds.count("u") / size,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
-        sum(pairs) / len(pairs),
+        sum(pairs) / max(len(pairs), 1),
         _covered(lower, model.words),
         sum(value.count(c) for c in "/.-_") / size,
-        float(bool(re.search(r"[=:]\s*[\"']?$", before))),
+        float(bool(re.search(r"[=:]>?\s*(?:(?:bearer|basic)\s+)?[\"']?$", before, re.I))),
         float(any(_CREDENTIALS.fullmatch(w) for w in left)),
         float(any(_HARMLESS.fullmatch(w) for w in left)),
         float(bool(_PATHS.search(path))),
@@ -94,32 +103,44 @@ def describe(value: str, before: str, after: str, path: str, model: SecretModel)
 def evidence(features: list[float]) -> int | None:
     """Label of a finding that is clear without a model: 1 secret, 0 false alarm, None unclear.
 
-    A string of mixed classes assigned to the name of a credential is one.  Strings of letters only,
-    numbers, strings made of dictionary words, and named checksums or placeholders are not.
+    A string with letters and digits assigned to the name of a credential is one.  Numbers, strings made
+    of dictionary words, and named checksums or placeholders are not, and neither are strings without
+    a digit, unless they are assigned to such a name.
     """
     _, digits, _, changes, _, covered, _, assigned, credential, harmless, *_ = features
-    if harmless or digits in (0.0, 1.0) or covered > 0.6:
+    named = assigned and credential
+    if harmless or digits == 1.0 or covered > 0.6 or digits == 0.0 and not named:
         return 0
-    return 1 if assigned and credential and changes > 0.1 else None
+    return 1 if named and digits and changes > 0.1 else None
+
+
+def _assigned(data: bytes) -> Iterator[tuple[int, int]]:
+    """Byte ranges of the values that are assigned to the name of a credential."""
+    for found in _VALUES.finditer(data):
+        name = _NAME.search(data[max(found.start() - 60, 0) : found.start()])
+        if name and _CREDENTIALS.fullmatch(name[1].decode()):
+            a, b = found.span(found.lastindex)
+            yield a, b - (found.lastindex == 3 and b - a > 1 and data[b - 1 : b] == b".")
 
 
 def _candidates(texts: pa.Array, paths: pa.Array, model: SecretModel) -> Iterator[list[tuple[int, int, str, list[float]]]]:
-    """For each text the byte range, value and features of every candidate."""
+    """For each text the byte range, value and features of every candidate, outer ones first."""
     for row, words in words_of(texts, _SEPARATORS):
         long = np.flatnonzero(words.ends - words.starts >= _LEAST_BYTES)
         ranges = np.searchsorted(long, words.bounds)
         for i in range(len(words.bounds) - 1):
+            data, path = (texts[row + i].as_py() or "").encode(), paths[row + i].as_py() or ""
+            places = set(_assigned(data))
+            for k in long[ranges[i] : ranges[i + 1]]:
+                a, b = int(words.starts[k] - words.offsets[i]), int(words.ends[k] - words.offsets[i])
+                value = data[a:b].strip(b".-")
+                if len(value) >= _LEAST_BYTES:
+                    a += data[a:b].index(value)
+                    places.add((a, a + len(value)))
             found = []
-            if ranges[i] < ranges[i + 1]:
-                data, path = texts[row + i].as_py().encode(), paths[row + i].as_py() or ""
-                for k in long[ranges[i] : ranges[i + 1]]:
-                    a, b = int(words.starts[k] - words.offsets[i]), int(words.ends[k] - words.offsets[i])
-                    value = data[a:b].decode().strip("=.-")
-                    if len(value) >= _LEAST_BYTES and (any(c.isdigit() for c in value) or len(value) >= 24):
-                        a += data[a:b].index(value.encode())
-                        b = a + len(value)
-                        before, after = (data[x:y].decode(errors="ignore") for x, y in ((max(a - 40, 0), a), (b, b + 40)))
-                        found.append((a, b, value, describe(value, before, after, path, model)))
+            for a, b in sorted(places, key=lambda p: (p[0], -p[1])):
+                value, before, after = (data[x:y].decode(errors="ignore") for x, y in ((a, b), (max(a - 40, 0), a), (b, b + 40)))
+                found.append((a, b, value, describe(value, before, after, path, model)))
             yield found
 
 
@@ -183,7 +204,7 @@ def fit_forest(model: SecretModel, findings: DataFrame, fit_findings: int = 20_0
 def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path: str = "source", least: float = 0.5) -> DataFrame:
     """Add ``secrets``: every candidate whose probability reaches ``least``.
 
-    A secret has its byte range in the UTF-8 text, its probability and a fingerprint, which tells
+    Those that are clear by ``evidence`` have probability 1; of nested ones the outer one counts.  A secret has its byte range in the UTF-8 text, its probability and a fingerprint, which tells
     equal secrets without showing them.  Null and empty texts have none; a null path says nothing.
     """
     secret = {"start": "bigint", "end": "bigint", "probability": "double", "fingerprint": "string"}
@@ -194,8 +215,13 @@ def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path:
         for texts, paths in batches:
             rows = []
             for found in _candidates(texts, paths, model):
-                judged = [(a, b, model.probability(f), hashlib.sha256(v.encode()).hexdigest()[:16]) for a, b, v, f in found]
-                rows.append([dict(zip(secret, x)) for x in judged if x[2] >= least])
+                secrets, last = [], 0
+                for a, b, value, features in found:
+                    probability = 1.0 if evidence(features) == 1 else model.probability(features)
+                    if a >= last and probability >= least:
+                        secrets.append(dict(zip(secret, (a, b, probability, hashlib.sha256(value.encode()).hexdigest()[:16]))))
+                        last = b
+                rows.append(secrets)
             yield pa.array(rows, kinds)
 
     return docs.withColumn("secrets", find(F.col(text), F.col(path).cast("string")))

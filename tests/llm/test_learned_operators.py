@@ -102,6 +102,27 @@ def test_secrets_are_masked_and_look_alikes_stay(spark):
     assert secret_scan.find_secrets(spark.createDataFrame(new, "text string, source string"), none).count() == 4
 
 
+def test_short_and_unquoted_credentials_are_masked(spark):
+    rng, rows = random.Random(6), []
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))  # invented, no real credential
+    for text in _texts("en", 120, 7):
+        rows += [(f'{text} token = "{key()}" {text}', "a.py"), (f"{text} commit {key()} {text} the secret: walked, token = {len(text)}", None)]
+    model = secret_scan.fit_secrets(spark.createDataFrame(rows, "text string, source string"))
+    # Invented credentials, made up for this test.
+    new = {
+        'password = "Tr0ub4dor&3" end': 'password = "[secret]" end',
+        "export DB_PASSWORD=Tr0ub4dor&3 end": "export DB_PASSWORD=[secret] end",
+        "api_key=q8Zr2LmX0vTb7KcY4nWd end": "api_key=[secret] end",
+        '{"api-key": "x7Kp2"}': '{"api-key": "[secret]"}',
+        "http://a.example/?token=k3Jx9Qa end": "http://a.example/?token=[secret] end",
+        "Authorization: Bearer k3Jx9Qa2 end": "Authorization: Bearer [secret] end",
+        "the secret: walked with the dog": "the secret: walked with the dog",
+        "author: R2D2 and token = 12": "author: R2D2 and token = 12",
+    }
+    found = secret_scan.find_secrets(spark.createDataFrame([(t, "x") for t in new], "text string, source string"), model)
+    assert [r[0] for r in found.select(secret_scan.masked(found.text, found.secrets)).collect()] == list(new.values())
+
+
 def test_templates_go_and_articles_stay(spark):
     page = lambda i, body: (i, f"http://a.example/{i}", f"<body><div>Shop <b>of</b> tools</div>{body}<div><p>Call us</p></div></body>", "old")
     rows = [page(i, f"<p>Story {i} &amp; more<p>second\n part {i}") for i in range(5)]
