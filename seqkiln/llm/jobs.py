@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqkiln.llm import (
     contamination,
+    filter_audit,
     language,
     packing,
     page_text,
@@ -15,10 +18,14 @@ from seqkiln.llm import (
     similar_documents,
     token_lengths,
     toxicity,
+    vector_codes,
     vector_search,
+    web_archives,
 )
 from seqkiln.llm.texts import use_small_batches
 from seqkiln.llm.tokenizing import tokenizer_path
+from seqkiln.operators.joins import join_lookup
+from seqkiln.session import work_path
 from seqkiln.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -116,3 +123,43 @@ def count_token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     counted = docs.select(token_lengths.token_count(F.col("text"), tokenizer_path("byte_bpe_50k.tiktoken")).alias("n_tokens"))
     return token_lengths.length_histogram(counted)
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all web pages as archives, read them back, and list every capture by address and time."""
+    pages = read_table(spark, sf_dir, "pages")
+    folder = work_path(spark, "web-archives")
+    web_archives.write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    captures = web_archives.read_archives(spark, folder).select(
+        F.col("key").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+        "url_key",
+        "captured_at",
+    )
+    return web_archives.merge_captures(captures, ["url_key", "captured_at", "page_id"])
+
+
+def audit_text_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order in which they can run."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    return filter_audit.audit_orders(filter_audit.count_failures(docs, read_table(spark, sf_dir, "labels")), "ABCDE")
+
+
+def code_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with the squared error of each vector and of each label."""
+    vectors = vector_search.whole_numbers(read_table(spark, sf_dir, "embeddings"), "embedding", 256)
+    coded, books = vector_codes.code_vectors(vectors.select("vec_id", "embedding", "label"))
+    coded = coded.withColumns({"labelled": F.col("label").isNotNull(), "label": F.coalesce("label", F.lit(0))})
+    path = work_path(spark, "label-errors")
+    coded.groupBy("labelled", "label").agg(F.sum("error").alias("label_error")).write.parquet(path)
+    return join_lookup(coded, spark.read.parquet(path), ["labelled", "label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
