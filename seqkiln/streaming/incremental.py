@@ -11,17 +11,20 @@ encoded together: events that earlier runs encoded are recognised by their key,
 several files, and late, without losing an event, and new tokens are counted over all of their day
 that has arrived.  The run writes the vocabulary rows added per day (one version per day: the saved
 vocabulary plus all rows added up to that day), the encoded events and, optionally, the current
-sequences of the touched entities.  Every write replaces that micro-batch's or run's own output, so
-replaying it changes nothing, and a restarted stream resumes at the first unfinished micro-batch.
-The stream keeps no state of its own.  An event that was encoded keeps its day and ids, even if a copy with an
-earlier day arrives in a later run.
+sequences of the touched entities, each in a folder named for the run.  Last, it adds a record of itself to
+``finished_runs``.  Only runs with a record are ever read, so a run that stops half-way leaves nothing behind
+that counts, and the next run takes up all it had read.  Replaying a micro-batch replaces its own arrivals.
+
+Encoded events lie in buckets of entities; a run compares its arrivals with the buckets that they touch.
+An event that was encoded keeps its day and ids, even if a copy with an earlier day arrives in a later run.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqkiln.functions.days import day_number, round_step
@@ -55,6 +58,10 @@ class StreamPaths:
     def sequence_updates(self) -> str:
         return f"{self.root}/sequence_updates"
 
+    @property
+    def finished_runs(self) -> str:
+        return f"{self.root}/finished_runs"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -121,20 +128,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 ARRIVALS_SCHEMA = "patient_key long, service_day double, code string, code_system string, batch_day date, batch_id long"
-ADDITIONS_SCHEMA = "token string, token_id int, added_day date, batch_id long"
+ADDITIONS_SCHEMA = "token string, token_id int, added_day date, run string"
 EVENTS_SCHEMA = (
-    "patient_key long, service_day double, t long, code string, code_system string, token_id int, batch_day date, batch_id long"
+    "patient_key long, service_day double, t long, code string, code_system string, token_id int, batch_day date, run string, bucket int"
 )
 UPDATES_SCHEMA = (
-    "patient_key long, n_steps int, times array<bigint>, tokens array<array<int>>, gaps array<bigint>, batch_id long"
+    "patient_key long, n_steps int, times array<bigint>, tokens array<array<int>>, gaps array<bigint>, last_batch long, run string"
 )
+RUNS_SCHEMA = "run string, last_batch long, buckets int"
+
+
+def finished_runs(spark: SparkSession, paths: StreamPaths) -> list[Row]:
+    """The records of finished runs, oldest first: one small row per run."""
+    if not _exists(spark, paths.finished_runs):
+        return []
+    return spark.read.schema(RUNS_SCHEMA).json(paths.finished_runs).orderBy("last_batch").collect()
+
+
+def _of_runs(spark: SparkSession, path: str, schema: str, runs: list[Row]) -> DataFrame:
+    """What finished runs wrote to ``path``; folders of other runs are not opened."""
+    if not runs or not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("run").isin([r["run"] for r in runs]))
 
 
 def store_arrivals(paths: StreamPaths):
@@ -146,39 +162,50 @@ def store_arrivals(paths: StreamPaths):
     return handle
 
 
-def encode_arrivals(spark: SparkSession, seed_vocab: DataFrame, paths: StreamPaths, keep_sequences: bool = False) -> None:
-    """Encode the stored arrivals that no earlier run has encoded; without any, nothing is written.
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("patient_key"), F.lit(buckets)).cast("int")
 
-    The output is named for the run's last micro-batch and written again if an earlier attempt broke off.
+
+def encode_arrivals(
+    spark: SparkSession, seed_vocab: DataFrame, paths: StreamPaths, keep_sequences: bool = False, buckets: int = 64
+) -> None:
+    """Encode the stored arrivals that no finished run has encoded; without any, nothing is written.
+
+    ``buckets`` is the number of entity buckets in which events are stored; the first run's number stays.
     """
-    earlier_events = _read_or_empty(spark, paths.events, EVENTS_SCHEMA)
-    done = earlier_events.agg(F.max("batch_id")).first()[0]
-    done = -1 if done is None else done
-    arrivals = _read_or_empty(spark, paths.arrivals, ARRIVALS_SCHEMA).where(F.col("batch_id") > done)
-    batch_id = arrivals.agg(F.max("batch_id")).first()[0]
-    if batch_id is None:
+    runs = finished_runs(spark, paths)
+    done, buckets = (runs[-1]["last_batch"], runs[0]["buckets"]) if runs else (-1, buckets)
+    if not _exists(spark, paths.arrivals):
+        return
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(paths.arrivals).where(F.col("batch_id") > done)
+    last_batch = arrivals.agg(F.max("batch_id")).first()[0]
+    if last_batch is None:
         return
+    run = uuid.uuid4().hex
+    touched = [r[0] for r in arrivals.select(_bucket(buckets)).distinct().collect()]  # at most one row per bucket
+    earlier_events = _of_runs(spark, paths.events, EVENTS_SCHEMA, runs).where(F.col("bucket").isin(touched))
     new, old = earliest_arrivals(arrivals).alias("new"), earlier_events.alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in EVENT_COLUMNS]
     new_events = new.join(old, same, "left_anti").persist()
     try:
-        earlier_adds = _read_or_empty(spark, paths.additions, ADDITIONS_SCHEMA).where(F.col("batch_id") <= done)
-        vocab_prev = seed_vocab.select("token", "token_id").unionByName(earlier_adds.select("token", "token_id"))
+        added_before = _of_runs(spark, paths.additions, ADDITIONS_SCHEMA, runs)
+        vocab_prev = seed_vocab.select("token", "token_id").unionByName(added_before.select("token", "token_id"))
         size = vocab_prev.count()
-        added = vocabulary_additions(new_events, vocab_prev, size)
-        added.write.mode("overwrite").parquet(f"{paths.additions}/batch_id={batch_id}")
-        added = spark.read.parquet(f"{paths.additions}/batch_id={batch_id}")
+        vocabulary_additions(new_events, vocab_prev, size).write.parquet(f"{paths.additions}/run={run}")
+        added = spark.read.parquet(f"{paths.additions}/run={run}")
         vocab = vocab_prev.unionByName(added.select("token", "token_id"))
-        encoded = encode_events(new_events, vocab, size + added.count()).persist()
+        encoded = encode_events(new_events, vocab, size + added.count()).withColumn("bucket", _bucket(buckets))
+        # Adaptive execution gives a bucket with one very long history several files.
+        encoded.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{paths.events}/run={run}")
         if keep_sequences:
-            mine = earlier_events.drop("batch_id").join(new_events.select("patient_key").distinct(), "patient_key", "left_semi")
-            seqs = sq.nest_sequences(sq.step_baskets(mine.unionByName(encoded)))
-            seqs.write.mode("overwrite").parquet(f"{paths.sequence_updates}/batch_id={batch_id}")
-        # Written last: with its events, the run counts as done.
-        encoded.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
-        encoded.unpersist()
+            written = spark.read.schema(EVENTS_SCHEMA).parquet(f"{paths.events}/run={run}")
+            mine = earlier_events.join(written.select("patient_key").distinct(), "patient_key", "left_semi")
+            seqs = sq.nest_sequences(sq.step_baskets(mine.unionByName(written)))
+            seqs.withColumn("last_batch", F.lit(last_batch)).write.parquet(f"{paths.sequence_updates}/run={run}")
     finally:
         new_events.unpersist()
+    record = spark.createDataFrame([(run, last_batch, buckets)], RUNS_SCHEMA)
+    record.coalesce(1).write.mode("append").json(paths.finished_runs)
 
 
 def run_stream(
@@ -211,19 +238,19 @@ def run_stream(
 
 
 def encoded_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """All encoded events written by the stream."""
-    return spark.read.schema(EVENTS_SCHEMA).parquet(paths.events).drop("batch_id")
+    """All encoded events of finished runs."""
+    return _of_runs(spark, paths.events, EVENTS_SCHEMA, finished_runs(spark, paths)).drop("run", "bucket")
 
 
 def vocabulary_version(spark: SparkSession, seed_vocab: DataFrame, paths: StreamPaths, day) -> DataFrame:
     """The vocabulary as it stood after arrival day ``day``."""
-    adds = _read_or_empty(spark, paths.additions, ADDITIONS_SCHEMA).where(F.col("added_day") <= F.lit(day))
+    adds = _of_runs(spark, paths.additions, ADDITIONS_SCHEMA, finished_runs(spark, paths)).where(F.col("added_day") <= F.lit(day))
     return seed_vocab.select("token", "token_id").unionByName(adds.select("token", "token_id"))
 
 
 def current_sequences(spark: SparkSession, paths: StreamPaths, min_steps: int = 4) -> DataFrame:
-    """Each entity's latest sequence (the update from the last run that touched it)."""
-    updates = spark.read.schema(UPDATES_SCHEMA).parquet(paths.sequence_updates)
-    latest = updates.groupBy("patient_key").agg(F.max_by(F.struct("n_steps", "times", "tokens", "gaps"), "batch_id").alias("s"))
+    """Each entity's latest sequence (the update from the last finished run that touched it)."""
+    updates = _of_runs(spark, paths.sequence_updates, UPDATES_SCHEMA, finished_runs(spark, paths))
+    latest = updates.groupBy("patient_key").agg(F.max_by(F.struct("n_steps", "times", "tokens", "gaps"), "last_batch").alias("s"))
     out = latest.select("patient_key", "s.n_steps", "s.times", "s.tokens", "s.gaps")
     return out.where(F.col("n_steps") >= min_steps)

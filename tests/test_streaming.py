@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from seqkiln.streaming import growth
 from seqkiln.streaming import incremental as inc
 
 FEED_SCHEMA = "patient_key long, service_day string, code string, code_system string, loaded_at timestamp_ntz"
@@ -105,3 +108,53 @@ def test_a_day_in_two_files_and_a_late_file_lose_nothing(spark, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, inc.encode_all_at_once(feed, seed).collect()))
     assert got.count() == 6
     assert {r.code: r.token_id for r in got.collect()} == {"A": 0, "Y": 2, "X": 3}
+
+
+@pytest.mark.parametrize("stop_at", ["encode_events", "finished_runs"])
+def test_a_run_that_stops_half_way_leaves_no_trace(spark, scratch, monkeypatch, stop_at):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    seed = spark.createDataFrame(SEED, "token string, token_id int")
+    root = os.path.join(scratch, "out")
+    _write_day(spark, landing, 0)
+    inc.run_stream(spark, landing, FEED_SCHEMA, seed, root, keep_sequences=True)
+    _write_day(spark, landing, 1)
+
+    def stop(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        if stop_at == "encode_events":  # the vocabulary is written, the events are not
+            m.setattr(inc, "encode_events", stop)
+        else:  # all is written but the run's record
+            m.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            inc.run_stream(spark, landing, FEED_SCHEMA, seed, root, keep_sequences=True)
+    for i in (2, 3):
+        _write_day(spark, landing, i)
+        paths = inc.run_stream(spark, landing, FEED_SCHEMA, seed, root, keep_sequences=True)
+    got = inc.encoded_events(spark, paths)
+    feed = spark.createDataFrame([r for day in ARRIVALS for r in day], FEED_SCHEMA)
+    assert _rows(got) == _rows(inc.encode_all_at_once(feed, seed))
+    assert {r.token_id for r in got.collect()} == set(range(8))
+    assert [r.patient_key for r in inc.current_sequences(spark, paths).collect()] == [6]
+
+
+def test_vocabulary_growth_has_a_row_for_every_day(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    seed = spark.createDataFrame(SEED, "token string, token_id int")
+    root = os.path.join(scratch, "growth")
+    # Made-up arrivals: day 9 brings one row that is not clean; a late file has NEW3 on day 1 already.
+    ARRIVALS.append([(None, "1", "NEVER", "dxa", _day(9))])
+    ARRIVALS.append([(7, "1", "NEW3", "dxa", _day(1)), (7, "1", "NEW3", "dxa", _day(1))])
+    for i in range(5):
+        _write_day(spark, landing, i)
+    growth.run_growth_stream(spark, landing, FEED_SCHEMA, root, files_per_batch=2)
+    before = [tuple(r)[1:] for r in growth.vocabulary_growth(spark, seed, root).orderBy("batch_day").collect()]
+    _write_day(spark, landing, 5)
+    growth.run_growth_stream(spark, landing, FEED_SCHEMA, root)
+    after = [(r.batch_day.day, r.new_codes, r.vocab_size) for r in growth.vocabulary_growth(spark, seed, root).orderBy("batch_day").collect()]
+    del ARRIVALS[-2:]
+    assert before == [(2, 4), (1, 5), (1, 6), (2, 8), (0, 8)]
+    assert after == [(1, 3, 5), (2, 0, 5), (3, 1, 6), (4, 2, 8), (9, 0, 8)]
