@@ -40,7 +40,7 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(str(base))
     if table is None or len(table) < size:
-        table = np.full(max(size, 1 << 20), base, np.uint64)
+        table = np.full(max(size, 1 << 18), base, np.uint64)
         table[0] = 1
         table = _powers[str(base)] = np.multiply.accumulate(table)
     return table
@@ -94,7 +94,7 @@ class Words:
         return mixed(runs[places]), np.searchsorted(places, self.bounds)
 
 
-def words_of(texts: pa.Array, separators: np.ndarray = SPACE, most_bytes: int = 1 << 20) -> Iterator[tuple[int, Words]]:
+def words_of(texts: pa.Array, separators: np.ndarray = SPACE, most_bytes: int = 1 << 17) -> Iterator[tuple[int, Words]]:
     """The words of a batch in runs of texts of about ``most_bytes``, with each run's first row.
 
     Null texts count as empty; one long text is never cut.
@@ -113,8 +113,8 @@ def words_of(texts: pa.Array, separators: np.ndarray = SPACE, most_bytes: int =
         a = b
 
 
-def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send this session's rows to Python a thousand at a time.
+def use_small_batches(spark: SparkSession, rows: int = 250) -> None:
+    """Send this session's rows to Python a few hundred at a time.
 
     Spark's default of 10,000 suits numbers; that many documents take hundreds of megabytes on
     both sides of the exchange.  A smaller setting of the session stays.
