@@ -453,10 +453,12 @@ def build_sequences(spark: SparkSession, tables: str, min_steps: int = 4, out: s
     Writes the vocabulary to ``<out>/vocabulary`` and the sequences to ``<out>/sequences``.
     """
     base = out or work_path(spark, "build")
-    encoded, _ = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
-    seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
-    write_table(seqs, f"{base}/sequences")
-    _release(spark, tables)
+    try:
+        encoded, _ = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
+        write_table(seqs, f"{base}/sequences")
+    finally:
+        _release(spark, tables)
     return spark.read.parquet(f"{base}/sequences")
 
 
@@ -498,29 +500,30 @@ FROM gapped GROUP BY patient_key HAVING count(*) >= 4
 
 
 def sequence_report(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
-    """Kept patients, steps, vocabulary size, ids used and mean positive gap of a build."""
+    """Kept patients, steps, vocabulary size, ids used and mean positive gap of a build.
+
+    One row per patient and step is enough for this, so no history is nested.  The report is stored.
+    """
     base = work_path(spark, "report")
-    encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary")
-    seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps)
-    return summarise_sequences(seqs, vocab.count())
-
-
-def summarise_sequences(seqs: DataFrame, vocab_size: int) -> DataFrame:
-    """One-row summary of nested sequences (see :func:`sequence_report`)."""
-    spread = F.element_at("times", -1) - F.element_at("times", 1)
-    totals = seqs.agg(
-        F.count(F.lit(1)).alias("n_patients"),
-        F.coalesce(F.sum("n_steps"), F.lit(0)).cast("long").alias("n_steps"),
-        F.sum(spread).alias("_spread"),
-    )
-    used = seqs.select(F.explode(F.flatten("tokens")).alias("id")).agg(F.count_distinct("id").alias("used_tokens"))
-    return totals.crossJoin(used).select(
-        "n_patients",
-        "n_steps",
-        F.lit(vocab_size).cast("long").alias("vocab_size"),
-        "used_tokens",
-        (F.col("_spread") / F.nullif(F.col("n_steps") - F.col("n_patients"), F.lit(0))).alias("mean_gap"),
-    )
+    encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
+    try:
+        steps = encoded.groupBy("patient_key", "t").agg(F.collect_set("token_id").alias("ids"))
+        patients = steps.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n"), (F.max("t") - F.min("t")).alias("spread"))
+        kept = patients.where(F.col("n") >= min_steps)
+        used = steps.join(kept.select("patient_key"), "patient_key", "left_semi").select(F.explode("ids").alias("id"))
+        totals = kept.agg(
+            F.count(F.lit(1)).alias("n_patients"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_steps"), F.sum("spread").alias("_spread")
+        )
+        totals.crossJoin(used.agg(F.count_distinct("id").alias("used_tokens"))).select(  # one row each
+            "n_patients",
+            "n_steps",
+            F.lit(vocab.count()).cast("long").alias("vocab_size"),
+            "used_tokens",
+            (F.col("_spread") / F.nullif(F.col("n_steps") - F.col("n_patients"), F.lit(0))).alias("mean_gap"),
+        ).write.parquet(f"{base}/totals")
+    finally:
+        _release(spark, tables)
+    return spark.read.parquet(f"{base}/totals")
 
 
 SEQUENCE_REPORT_SQL = f"""
@@ -566,21 +569,35 @@ def build_sharded_sequences(
     """All patient sequences with one vocabulary, written as numbered shards that keep patients whole.
 
     Writes ``vocabulary``, ``sequences`` (partitioned by shard, each in one task) and ``report`` to a
-    new folder ``build-...`` under ``out``, so that builds with other settings never mix.
+    new folder ``build-...`` under ``out``, and then names that folder in ``out/finished_builds``.  Readers find the
+    last finished build there (see :func:`read_sharded_sequences`); one that stopped half-way is never read.
     """
     base = f"{out.rstrip('/')}/build-{uuid.uuid4().hex[:12]}" if out else work_path(spark, "sharded")
-    encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
-    seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
-    counts = encoded.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n_events"))
-    kept_counts = counts.join(seqs.select("patient_key"), "patient_key", "left_semi")
-    sharded = seqs.join(assign_shards(kept_counts, rows_per_shard), "patient_key")
-    write_table(sharded.repartition("shard"), f"{base}/sequences", partition_by=["shard"])
-    written = spark.read.parquet(f"{base}/sequences")
-    _release(spark, tables)
+    try:
+        encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
+        counts = encoded.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n_events"))
+        kept_counts = counts.join(seqs.select("patient_key"), "patient_key", "left_semi")
+        sharded = seqs.join(assign_shards(kept_counts, rows_per_shard), "patient_key")
+        write_table(sharded.repartition("shard"), f"{base}/sequences", partition_by=["shard"])
+        written = spark.read.parquet(f"{base}/sequences")
+    finally:
+        _release(spark, tables)
     write_table(shard_report(written, vocab.count()), f"{base}/report")
+    if out:
+        build = spark.range(1, numPartitions=1).select(F.lit(base.rsplit("/", 1)[1]).alias("build"), F.current_timestamp().alias("finished_at"))
+        build.write.mode("append").json(f"{out.rstrip('/')}/finished_builds")
     return written.select("patient_key", "shard", "n_steps", "times", "tokens", "gaps")
 
 
+def read_sharded_sequences(spark: SparkSession, out: str) -> DataFrame:
+    """The sequences of the last finished build under ``out``."""
+    out = out.rstrip("/")
+    builds = spark.read.schema("build string, finished_at timestamp").json(f"{out}/finished_builds")
+    last = builds.orderBy(F.desc("finished_at"), "build").first()
+    return spark.read.parquet(f"{out}/{last['build']}/sequences").select("patient_key", "shard", "n_steps", "times", "tokens", "gaps")
+
+
 def shard_report(sharded: DataFrame, vocab_size: int) -> DataFrame:
     """Vocabulary size, pooled mean positive gap and the unweighted mean of per-shard means."""
     pos = F.filter("gaps", lambda g: g > 0)

@@ -17,7 +17,7 @@ from seqkiln.operators import features as ft
 from seqkiln.session import work_path
 from seqkiln.sources import pickles as pk
 from seqkiln.sources import shards as sh
-from seqkiln.sources.tables import read_table
+from seqkiln.sources.tables import read_table, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -39,12 +39,6 @@ def _width(spark: SparkSession, tables: str) -> int:
     return read_table(spark, tables, VOCABULARY).count()
 
 
-def _stored(spark: SparkSession, tables: str, out: str | None = None) -> str:
-    path = out or work_path(spark, "shards")
-    sh.write_shards(_sequences(spark, tables), path)
-    return path
-
-
 def shard_write(spark: SparkSession, tables: str, mode: str = "overwrite", out: str | None = None) -> DataFrame:
     """Store the sequences as a shard dataset and read it back whole."""
     path = out or work_path(spark, "shards")
@@ -58,9 +52,8 @@ SHARD_WRITE_SQL = "SELECT patient_key, split, shard, n_steps, times, tokens, gap
 def shard_scan(
     spark: SparkSession, tables: str, n_train: int = 2, n_valid: int = 1, n_test: int = 1, with_gaps: bool = True
 ) -> DataFrame:
-    """Shards 1..N of each split, N given per split."""
-    path = _stored(spark, tables)
-    df = sh.scan_shards(spark, path, {"train": n_train, "valid": n_valid, "test": n_test}, with_gaps=with_gaps)
+    """Shards 1..N of each split, N given per split; the filter reaches the scan of the stored sequences."""
+    df = sh.scan_shards(spark, table_path(tables, SEQUENCES), {"train": n_train, "valid": n_valid, "test": n_test}, with_gaps=with_gaps)
     return df.select(*[c for c in STORED_COLUMNS if c in df.columns])
 
 
@@ -73,8 +66,7 @@ WHERE (split = 'train' AND shard BETWEEN 1 AND 2) OR (split = 'valid' AND shard
 
 def split_scan(spark: SparkSession, tables: str, splits=("test", "valid")) -> DataFrame:
     """Exactly the requested splits, without gap lists."""
-    path = _stored(spark, tables)
-    return sh.scan_splits(spark, path, list(splits)).select(*[c for c in STORED_COLUMNS if c != "gaps"])
+    return sh.scan_splits(spark, table_path(tables, SEQUENCES), list(splits)).select(*[c for c in STORED_COLUMNS if c != "gaps"])
 
 
 SPLIT_SCAN_SQL = """
@@ -216,7 +208,9 @@ def sequence_batches(spark: SparkSession, tables: str, splits=("train",), seed:
 
 def pickle_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each shard written as a sequence pickle and a gap pickle; returns the manifest."""
-    return pk.export_pickles(_sequences(spark, tables), out or work_path(spark, "pickles"))
+    path = work_path(spark, "manifest")
+    pk.export_pickles(_sequences(spark, tables), out or work_path(spark, "pickles")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 PICKLE_EXPORT_COUNTS_SQL = "SELECT split, shard, count(*) AS n_sequences FROM visit_sequences GROUP BY 1, 2"
@@ -235,3 +229,10 @@ SELECT split, shard, (row_number() OVER (PARTITION BY split, shard ORDER BY pati
        tokens, gaps
 FROM visit_sequences
 """
+
+
+def import_labelled_shards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The sequence, gap and label files of a single-machine trainer as one dataset by split and shard."""
+    out = out or work_path(spark, "labelled-shards")
+    sh.write_shards(pk.import_labelled_pickles(spark, folder), out)
+    return sh.read_shards(spark, out).select("split", "shard", "position", "tokens", "gaps", "outcome")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "split string, shard int, n_sequences bigint, seq_path string, gap_path string"
 IMPORT_SCHEMA = "split string, shard int, position int, tokens array<array<int>>, gaps array<bigint>"
+_ITEMS = {"tokens": "sequences", "gaps": "gap lists", "outcome": "labels"}
 FILE_PATTERN = r"([^/]+)-([0-9]+)\.pkl$"
 
 
@@ -46,8 +47,11 @@ def _put(fs: pafs.FileSystem, path: str, payload: bytes) -> None:
     fs.move(tmp, path)
 
 
-def export_pickles(seqs: DataFrame, folder: str, entity: str = "patient_key") -> DataFrame:
-    """Write each (split, shard) of ``seqs`` as a sequence and a gap pickle; return the manifest."""
+def export_pickles(seqs: DataFrame, folder: str, entity: str = "patient_key", label: str | None = None) -> DataFrame:
+    """Write each (split, shard) of ``seqs`` as a sequence and a gap pickle; return the manifest.
+
+    With ``label``, that column goes to a third file of each shard, under ``labels``.
+    """
     base = folder.rstrip("/")
 
     def write_shard(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -61,6 +65,9 @@ def export_pickles(seqs: DataFrame, folder: str, entity: str = "patient_key") ->
         fs.create_dir(f"{root}/gaps", recursive=True)
         _put(fs, f"{root}/sequences/{name}", pickle.dumps(seq_list, protocol=2))
         _put(fs, f"{root}/gaps/{name}", pickle.dumps(gap_list, protocol=2))
+        if label:
+            fs.create_dir(f"{root}/labels", recursive=True)
+            _put(fs, f"{root}/labels/{name}", pickle.dumps([int(x) for x in pdf[label]], protocol=2))
         return pd.DataFrame(
             {
                 "split": [split],
@@ -71,7 +78,7 @@ def export_pickles(seqs: DataFrame, folder: str, entity: str = "patient_key") ->
             }
         )
 
-    return seqs.select(entity, "split", "shard", "tokens", "gaps").groupBy("split", "shard").applyInPandas(
+    return seqs.select(entity, "split", "shard", "tokens", "gaps", *[label] * bool(label)).groupBy("split", "shard").applyInPandas(
         write_shard, MANIFEST_SCHEMA
     )
 
@@ -85,26 +92,38 @@ def _read_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     )
 
 
-def import_pickles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sequence of each sequence file, with the gaps at the same position of the
-    matching gap file.  Fails on a pickle that names a global or on unequal file lengths."""
-    pairs = _read_files(spark, folder, "sequences").join(_read_files(spark, folder, "gaps"), ["split", "shard"], "full")
+def _unpacked(spark: SparkSession, folder: str, kinds: dict[str, str], schema: str) -> DataFrame:
+    """Items at the same place of each shard's files, one column per kind of file."""
+    files = None
+    for kind in kinds:
+        own = _read_files(spark, folder, kind)
+        files = own if files is None else files.join(own, ["split", "shard"], "full")
 
     def unpack(batches):
         for pdf in batches:
-            out = {"split": [], "shard": [], "position": [], "tokens": [], "gaps": []}
-            for split, shard, seq_blob, gap_blob in pdf[["split", "shard", "sequences", "gaps"]].itertuples(index=False):
-                if seq_blob is None or gap_blob is None:
-                    raise ValueError(f"shard {split}/{shard} lacks its sequence or gap file")
-                seqs, gaps = safe_loads(bytes(seq_blob)), safe_loads(bytes(gap_blob))
-                if len(seqs) != len(gaps):
-                    raise ValueError(f"shard {split}/{shard}: {len(seqs)} sequences but {len(gaps)} gap lists")
-                for pos, (s, g) in enumerate(zip(seqs, gaps)):
-                    out["split"].append(split)
-                    out["shard"].append(int(shard))
-                    out["position"].append(pos)
-                    out["tokens"].append(s)
-                    out["gaps"].append(g)
-            yield pd.DataFrame(out)
-
-    return pairs.mapInPandas(unpack, IMPORT_SCHEMA)
+            for _, row in pdf.iterrows():
+                name = f"shard {row['split']}/{row['shard']}"
+                missing = [kind for kind in kinds if row[kind] is None]
+                if missing:
+                    raise ValueError(f"{name} has no file of {' or '.join(missing)}")
+                lists = {column: safe_loads(bytes(row[kind])) for kind, column in kinds.items()}
+                sizes = {column: len(items) for column, items in lists.items()}
+                if len(set(sizes.values())) > 1:
+                    counted = ", ".join(f"{n} {_ITEMS[column]}" for column, n in sizes.items())
+                    raise ValueError(f"{name} has files of different lengths: {counted}")
+                n = next(iter(sizes.values()))
+                yield pd.DataFrame({"split": row["split"], "shard": int(row["shard"]), "position": range(n), **lists})
+
+    return files.mapInPandas(unpack, schema)
+
+
+def import_pickles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sequence of each sequence file, with the gaps at the same position of the
+    matching gap file.  Fails on a pickle that names a global, a missing file or unequal file lengths."""
+    return _unpacked(spark, folder, {"sequences": "tokens", "gaps": "gaps"}, IMPORT_SCHEMA)
+
+
+def import_labelled_pickles(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`import_pickles` with the outcome at the same position of the matching label file."""
+    kinds = {"sequences": "tokens", "gaps": "gaps", "labels": "outcome"}
+    return _unpacked(spark, folder, kinds, IMPORT_SCHEMA + ", outcome int")

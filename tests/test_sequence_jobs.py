@@ -51,6 +51,24 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, folder), sql, folder)
 
 
+def test_readers_find_the_last_finished_build(spark, tmp_path, monkeypatch):
+    folder, out = tables_dir("sf0.001"), str(tmp_path / "out")
+    first = sj.build_sharded_sequences(spark, folder, rows_per_shard=500, out=out)
+    want = sorted((r.patient_key, r.shard) for r in first.collect())
+
+    def stop(*_args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # the sequences are written, the build is not finished
+        m.setattr(sj, "shard_report", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sj.build_sharded_sequences(spark, folder, rows_per_shard=900, out=out)
+    read = lambda: sorted((r.patient_key, r.shard) for r in sj.read_sharded_sequences(spark, out).collect())
+    assert read() == want
+    sj.build_sharded_sequences(spark, folder, rows_per_shard=10**9, out=out)
+    assert read() == [(patient, 1) for patient, _ in want]
+
+
 def test_small_shards_keep_patients_whole(spark):
     folder = tables_dir("sf0.01")
     out = sj.build_sharded_sequences(spark, folder, rows_per_shard=5000)

@@ -36,9 +36,9 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, folder), sql, folder)
 
 
-def test_scans_prune_partitions(spark):
-    folder = tables_dir("sf0.01")
-    path = shj._stored(spark, folder)
+def test_scans_prune_partitions(spark, scratch):
+    path = os.path.join(scratch, "shards")
+    sh.write_shards(shj._sequences(spark, tables_dir("sf0.01")), path)
     plan = sh.scan_splits(spark, path, ["valid"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "valid" in plan
     got = sh.scan_splits(spark, path, ["valid"]).select("split").distinct().collect()
@@ -146,3 +146,35 @@ def test_unequal_pickle_lengths_fail(spark, scratch):
         pickle.dump([[0]], fh, protocol=2)
     with pytest.raises(Exception, match="gap lists"):
         pk.import_pickles(spark, folder).collect()
+
+
+def _trainer_files(spark, folder):
+    # Made-up sequences: two shards of train, one of test.
+    rows = [(i, "train" if i < 5 else "test", 1 + i % 2 * (i < 5), [[i], [1, 1]], [0, i], i % 2) for i in range(7)]
+    seqs = spark.createDataFrame(rows, "patient_key long, split string, shard int, tokens array<array<int>>, gaps array<long>, outcome int")
+    pk.export_pickles(seqs, folder, label="outcome").collect()
+    return rows
+
+
+def test_sequences_labels_and_gaps_meet_by_their_place(spark, scratch):
+    rows = _trainer_files(spark, f"{scratch}/files")
+    got = shj.import_labelled_shards(spark, f"{scratch}/files", f"{scratch}/out").collect()
+    want, places = [], {}
+    for _, split, shard, tokens, gaps, outcome in rows:
+        place = places[split, shard] = places.get((split, shard), -1) + 1
+        want.append((split, shard, place, tokens, gaps, outcome))
+    assert sorted(tuple(r) for r in got) == sorted(want)
+    assert os.path.isdir(f"{scratch}/out/split=train/shard=2")
+
+
+@pytest.mark.parametrize("fault", ["short", "missing", "unsafe"])
+def test_faulty_trainer_files_are_refused(spark, scratch, fault):
+    _trainer_files(spark, f"{scratch}/files")
+    path = f"{scratch}/files/labels/test-00001.pkl"
+    if fault == "missing":
+        os.remove(path)
+    else:
+        with open(path, "wb") as f:
+            pickle.dump([0] if fault == "short" else [os.getcwd, 1], f, protocol=2)
+    with pytest.raises(Exception, match={"short": "different lengths", "missing": "no file of labels", "unsafe": "refers to global"}[fault]):
+        shj.import_labelled_shards(spark, f"{scratch}/files", f"{scratch}/out")
