@@ -1,7 +1,6 @@
 """Benchmark passages in training documents, copied as they are or edited.
 
-Short word runs of the test items, all but a few very common ones, are looked up in every document,
-and where one is found, Smith-Waterman alignment compares the whole item with the words around it.
+Short, rare word runs of the test items are looked up in every document, and where one is found, Smith-Waterman alignment compares the whole item with the words around it.
 """
 
 from __future__ import annotations
@@ -36,13 +35,21 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def spare_runs(words: np.ndarray, least: float) -> np.ndarray:
-    """How many runs of items with so many words can be left out, and every edited copy still has another.
+def seed_runs(item: np.ndarray, place: np.ndarray, seen: np.ndarray, least: float) -> np.ndarray:
+    """Which word runs of the items to look for: rare ones, and enough that every edited copy keeps one.
 
-    A changed or missing word costs a match and a penalty, and breaks as many runs as a run has words.
+    A changed or missing word costs a match and a penalty, and breaks one of the runs that do not overlap.  So
+    the rarest of these are chosen, one more than a copy can have edits; runs no more common than the middle one of them
+    join in, which find copies with many added words.  ``seen`` is the number of documents that have a run.
     """
+    runs = pd.DataFrame({"item": item, "place": place, "seen": seen})
+    words = runs.groupby("item")["place"].transform("max") + _RUN
     edits = np.floor(_MATCH * (1 - least) * words / (_MATCH - _MISMATCH) + 1e-9)
-    return np.maximum(words - _RUN + 1 - _RUN * edits - 1, 0).astype(int)
+    apart = runs["place"] % _RUN == 0
+    rank = runs["seen"].where(apart).groupby(runs["item"]).rank(method="first")
+    sure = apart & (rank <= edits + 1)
+    middle = runs["seen"].where(sure & (runs["seen"] > 0)).groupby(runs["item"]).transform("median")
+    return ((runs["seen"] > 0) & (sure | (runs["seen"] <= middle))).to_numpy()
 
 
 class Items:
@@ -84,7 +91,8 @@ class Items:
             if tried == (item, start) or done[0] == item and start + len(words) // 2 < done[1]:
                 continue
             tried = item, start
-            slack = len(words) // 2 + 2
+            # Each added word costs a penalty, so a copy has no more of them than this.
+            slack = int(_MATCH * (1 - least) * len(words) / -_GAP) + 1
             a, b = max(start - slack, 0), min(start + len(words) + slack, len(own))
             if start >= 0 and np.array_equal(own[start : start + len(words)], words):
                 done = (item, start + len(words))
@@ -116,9 +124,7 @@ def _searched(docs: DataFrame, items: pd.DataFrame, kind: object, text: str, lea
     counts = docs.select(F.explode(runs(F.col(text))).alias("run")).groupBy("run").count().toPandas()
     numbers = dict(zip(counts["run"].to_numpy(np.int64).view(np.uint64).tolist(), counts["count"]))
     seen = np.array([numbers.get(h, 0) for h in index.hashes.tolist()])
-    spare = spare_runs(np.array([len(w) for w in index.words], int), least)
-    rank = pd.Series(-seen).groupby(index.item).rank(method="first").to_numpy()  # 1 for an item's most common run
-    index.keep((seen > 0) & (rank > spare[index.item]))
+    index.keep(seed_runs(index.item, index.place, seen, least))
     passage = pa.struct([("item_id", ids.type), ("start", pa.int64()), ("end", pa.int64()), ("similarity", pa.float64())])
 
     @F.arrow_udf(f"array<struct<item_id:{kind.simpleString()},start:bigint,end:bigint,similarity:double>>")
@@ -148,9 +154,8 @@ def find_passages(
     """Add ``passages``: the test items that each document holds.
 
     A passage has the item's id, its byte range in the UTF-8 text and its similarity: the alignment
-    score as a share of the item's own, at least ``least``.  Only so many of an item's most common word
-    runs are passed over that a copy with changed or missing words always keeps another; a copy with
-    words put in is found if three words in a row are left.  Null and empty texts hold nothing; items
+    score as a share of the item's own, at least ``least``.  A copy with changed or missing words always keeps one
+    of the word runs that are looked for; one with words put in is found if it keeps one (see ``seed_runs``).  Null and empty texts hold nothing; items
     without words, or below three words inside a longer text, are not found.
     Documents stay where they are; items are read in blocks of bounded size, so that any number can be searched.
     """

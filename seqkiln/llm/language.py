@@ -31,13 +31,21 @@ _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 @functools.cache
 def _letters() -> np.ndarray:
+    """Letters and the marks that combine with them."""
     return np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(sys.maxunicode + 1)])
 
 
+@functools.cache
+def _alphabetic() -> np.ndarray:
+    return np.array([unicodedata.category(chr(i))[0] == "L" for i in range(sys.maxunicode + 1)])
+
+
 def gram_counts(text: str) -> np.ndarray:
     """Counts of the hashed letter n-grams of a text; all zero if it has no letter."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = _letters()[codes]
+    if not _alphabetic()[codes].any():
+        return np.zeros(DIMENSIONS, np.int64)
     kept = letters.copy()
     kept[1:] |= letters[:-1]
     kept[0] = True

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqkiln.llm.texts import words_of
+from seqkiln.session import work_path
 
 # Words that name a credential, and words that name harmless strings of the same look.
 _CREDENTIALS = re.compile(
@@ -101,7 +102,7 @@ def describe(value: str, before: str, after: str, path: str, model: SecretModel)
 
 
 def evidence(features: list[float]) -> int | None:
-    """Label of a finding that is clear without a model: 1 secret, 0 false alarm, None unclear.
+    """Label of a training example that is clear without a model: 1 secret, 0 false alarm, None unclear.
 
     A string with letters and digits assigned to the name of a credential is one.  Numbers, strings made
     of dictionary words, and named checksums or placeholders are not, and neither are strings without
@@ -144,26 +145,38 @@ def _candidates(texts: pa.Array, paths: pa.Array, model: SecretModel) -> Iterato
             yield found
 
 
+def _by_looks(features: list[float]) -> list[float]:
+    """The features of a candidate as if nothing stood around it."""
+    return [*features[:7], 0.0, 0.0, 0.0, features[10], features[11], *[0.0] * 2 * _NEIGHBOURS]
+
+
 def labelled_findings(docs: DataFrame, model: SecretModel, text: str = "text", path: str = "source") -> DataFrame:
-    """Features and label of every candidate whose label is clear by ``evidence``."""
+    """Features and label of every candidate whose label is clear by ``evidence``.
+
+    Each is given twice, as it stands and without the words around it, so that the forest also learns to judge strings
+    by their looks where no neighbouring word helps.
+    """
 
     @F.arrow_udf("array<struct<label:double,features:array<double>>>")
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("label", pa.float64()), ("features", pa.list_(pa.float64()))]))
         for texts, paths in batches:
             rows = [[(evidence(f), f) for *_, f in found] for found in _candidates(texts, paths, model)]
-            yield pa.array([[{"label": y, "features": f} for y, f in r if y is not None] for r in rows], kind)
+            yield pa.array([[{"label": y, "features": f} for y, own in r if y is not None for f in (own, _by_looks(own))] for r in rows], kind)
 
     return docs.select(F.inline(find(F.col(text), F.col(path).cast("string"))))
 
 
-def fit_dictionary(docs: DataFrame, text: str = "text", fit_texts: int = 2000, most_words: int = 20_000, seed: int = 0) -> SecretModel:
-    """Learn dictionary and letter transitions from about ``fit_texts`` texts."""
-    docs = docs.select(F.col(text).alias("text")).where("text is not null")
-    drawn = docs.sample(min(1.0, fit_texts / max(docs.count(), 1)), seed)
-    words = drawn.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    words = words.where("length(word) between 2 and 12").groupBy("word").count().where("count > 1")
-    counts = {r["word"]: r["count"] for r in words.orderBy(F.desc("count"), "word").limit(most_words).collect()}
+def fit_dictionary(docs: DataFrame, text: str = "text", least_share: float = 0.0005) -> SecretModel:
+    """Learn dictionary and letter transitions from the words of all texts.
+
+    Words count once for each text.  Those in a share ``least_share`` of the texts, and in two at least, are kept; if a text has d
+    different words on average, these are d / ``least_share`` at most.
+    """
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("word"))
+    least = max(2.0, least_share * docs.count())
+    words = words.where("length(word) between 2 and 12").groupBy("word").count().where(F.col("count") >= least)
+    counts = {r["word"]: r["count"] for r in words.collect()}
     pairs: dict[str, int] = {}
     for word, n in counts.items():
         for i in range(len(word) - 1):
@@ -204,8 +217,8 @@ def fit_forest(model: SecretModel, findings: DataFrame, fit_findings: int = 20_0
 def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path: str = "source", least: float = 0.5) -> DataFrame:
     """Add ``secrets``: every candidate whose probability reaches ``least``.
 
-    Those that are clear by ``evidence`` have probability 1; of nested ones the outer one counts.  A secret has its byte range in the UTF-8 text, its probability and a fingerprint, which tells
-    equal secrets without showing them.  Null and empty texts have none; a null path says nothing.
+    Of nested ones the outer one counts.  A secret has its byte range in the UTF-8 text, its probability and a
+    fingerprint, which tells equal secrets without showing them.  Null and empty texts have none; a null path says nothing.
     """
     secret = {"start": "bigint", "end": "bigint", "probability": "double", "fingerprint": "string"}
 
@@ -217,7 +230,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path:
             for found in _candidates(texts, paths, model):
                 secrets, last = [], 0
                 for a, b, value, features in found:
-                    probability = 1.0 if evidence(features) == 1 else model.probability(features)
+                    probability = model.probability(features)
                     if a >= last and probability >= least:
                         secrets.append(dict(zip(secret, (a, b, probability, hashlib.sha256(value.encode()).hexdigest()[:16]))))
                         last = b
@@ -248,6 +261,8 @@ def masked(text: Column, secrets: Column) -> Column:
 
 
 def fit_secrets(docs: DataFrame, text: str = "text", path: str = "source") -> SecretModel:
-    """Dictionary and forest learned from the findings in ``docs`` that are clear by themselves."""
+    """Dictionary and forest learned from ``docs``; their clear findings are stored, so the texts are searched once."""
     model = fit_dictionary(docs, text)
-    return fit_forest(model, labelled_findings(docs, model, text, path))
+    stored = work_path(docs.sparkSession, "labelled-findings")
+    labelled_findings(docs, model, text, path).write.parquet(stored)
+    return fit_forest(model, docs.sparkSession.read.parquet(stored))

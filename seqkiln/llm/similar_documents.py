@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqkiln.llm.components import connected_components
+from seqkiln.operators.components import connected_components
 from seqkiln.llm.texts import words_of
 from seqkiln.operators.joins import join_lookup
 from seqkiln.session import work_path
@@ -214,8 +214,9 @@ def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str =
 
     narrow = described.select("key", "n_shingles", "set_id").join(groups, "set_id", "left")
     narrow = narrow.withColumn("group_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
-    least = narrow.where("group_id is not null").groupBy("group_id").agg(F.min("key").alias("component_id"))
-    return narrow.join(least, "group_id", "left").select(
+    path = work_path(spark, "group-keys")
+    narrow.where("group_id is not null").groupBy("group_id").agg(F.min("key").alias("component_id")).write.parquet(path)
+    return join_lookup(narrow, spark.read.parquet(path), "group_id", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "group_id", "set_id"
     )
 
@@ -232,9 +233,11 @@ def keep_one_of_each(df: DataFrame, words: int = 5, percent: int = 80, text: str
         F.count(F.lit(1)).alias("rows")
     ).write.parquet(path)
     rows = spark.read.parquet(path).select("group_id", "set_id", "rows", F.xxhash64(key).alias("key"), F.struct(F.col(key).isNull(), key, "set_id").alias("place"))
-    kept = rows.groupBy("group_id").agg(F.min("place").alias("kept"))
+    path = work_path(spark, "kept")
+    rows.groupBy("group_id").agg(F.min("place").alias("kept")).write.parquet(path)
+    kept = spark.read.parquet(path)
     path = work_path(spark, "copies")
-    rows.join(kept, "group_id").select(
+    join_lookup(rows, kept, "group_id").select(
         F.col("key").alias("_key"), F.col("set_id").alias("_set"), (F.col("place") == F.col("kept")).alias("_stays"), "rows"
     ).where("not _stays or rows > 1").drop("rows").write.parquet(path)
     copies = spark.read.parquet(path)

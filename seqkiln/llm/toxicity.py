@@ -31,20 +31,24 @@ def maximal_segments(places: list[int], weights: list[float], other: float) -> l
     ``places`` are the words with positive ``weights``; each word between them scores ``other`` (negative).
     """
     found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first place, end
+    lower: list[int] = []  # for each of them, the last one before it that starts from a lower sum
     total, last = 0.0, -1
     for place, weight in zip(places, weights):
         total += other * (place - last - 1)
         segment = (total, total + weight, place, place + 1)
         total, last = total + weight, place
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][0] >= segment[0]:
-                j -= 1
+                j = lower[j]
             if j < 0 or found[j][1] >= segment[1]:
                 found.append(segment)
+                lower.append(j)
                 break
             segment = (found[j][0], segment[1], found[j][2], segment[3])
-            del found[j:]
+            following = lower[j]
+            del found[j:], lower[j:]
+            j = following
     return [(after - before, a, b) for before, after, a, b in found]
 
 
