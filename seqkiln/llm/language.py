@@ -96,7 +96,7 @@ class LanguageCentres:
     reach: np.ndarray  # least similarity that is accepted, by size class of the text
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return _normalised((np.log1p(counts) * self.weights).astype(np.float32))
+        return _normalised(np.log1p(counts, dtype=np.float32) * self.weights)
 
 
 def fit_centres(
@@ -127,6 +127,7 @@ def fit_centres(
     counts = np.stack([np.frombuffer(c, "<u2") for c in drawn["counts"]]) if drawn is not None and len(drawn) else np.zeros((0, DIMENSIONS))
     known = counts.any(1)
     counts, langs = counts[known], np.array(drawn["lang"] if len(counts) else [], object)[known]
+    del drawn  # the counts were copied
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
     model = LanguageCentres([], np.zeros((0, DIMENSIONS), np.float32), weights.astype(np.float32), np.zeros(64))
     if not len(counts):

@@ -216,7 +216,7 @@ def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str =
     narrow = narrow.withColumn("group_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     path = work_path(spark, "group-keys")
     narrow.where("group_id is not null").groupBy("group_id").agg(F.min("key").alias("component_id")).write.parquet(path)
-    return join_lookup(narrow, spark.read.parquet(path), "group_id", "left").select(
+    return join_lookup(narrow, spark.read.parquet(path), "group_id", "left", max_broadcast_rows=100_000).select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "group_id", "set_id"
     )
 
@@ -237,7 +237,7 @@ def keep_one_of_each(df: DataFrame, words: int = 5, percent: int = 80, text: str
     rows.groupBy("group_id").agg(F.min("place").alias("kept")).write.parquet(path)
     kept = spark.read.parquet(path)
     path = work_path(spark, "copies")
-    join_lookup(rows, kept, "group_id").select(
+    join_lookup(rows, kept, "group_id", max_broadcast_rows=100_000).select(
         F.col("key").alias("_key"), F.col("set_id").alias("_set"), (F.col("place") == F.col("kept")).alias("_stays"), "rows"
     ).where("not _stays or rows > 1").drop("rows").write.parquet(path)
     copies = spark.read.parquet(path)
