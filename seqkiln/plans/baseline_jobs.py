@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqkiln.session import work_path
@@ -20,6 +25,93 @@ def _transitions(seqs: DataFrame) -> DataFrame:
     return steps.select("patient_key", "step_no", F.get("steps", F.col("step_no")).alias("earlier"), F.get("steps", F.col("step_no") + 1).alias("later"))
 
 
+_FOLLOWS, _STEP = 0, 1
+
+
+def _best_of(codes: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k highest scores, ties to the smaller code."""
+    if len(scores) > k:
+        least = np.partition(scores, len(scores) - k)[len(scores) - k]
+        above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+        equal = equal[np.argsort(codes[equal], kind="stable")][: k - len(above)]
+        places = np.concatenate([above, equal])
+    else:
+        places = np.arange(len(scores))
+    return places[np.lexsort((codes[places], -scores[places]))]
+
+
+def best_followers(asked: DataFrame, follows: DataFrame, k: int, block_pairs: int = 4_000_000, part_steps: int = 200_000) -> DataFrame:
+    """``id, predicted``: for each id, the k codes ``b`` with the highest sum of ``n`` over its ``codes`` as ``a``.
+
+    ``asked`` has id and codes (repeats count), ``follows`` has a, b and n, once for each pair; both are stored tables.  The sums of all
+    followers would be many times the input, so they are never rows: a task holds about ``block_pairs`` pairs, all those
+    of some followers, reads about ``part_steps`` ids and returns the k best of each.
+    """
+    blocks, parts = (n // size + 1 for n, size in ((follows.count(), block_pairs), (asked.count(), part_steps)))
+    block = F.pmod(F.xxhash64("b"), F.lit(blocks)).cast("int")
+    lists = follows.groupBy("a", block.alias("block")).agg(F.collect_list(F.struct("b", "n")).alias("f"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    rows = lists.select("block", every(parts).alias("part"), F.lit(_FOLLOWS).alias("kind"), F.col("a").cast("long").alias("id"), F.col("f.b").alias("codes"), F.col("f.n").alias("n"))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    rows = rows.union(asked.select(every(blocks), part, F.lit(_STEP), "id", "codes", F.lit(None).cast("array<bigint>")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held, table = None, [], None
+        for batch in batches:
+            cells = np.column_stack([batch[c].to_numpy() for c in ("block", "part", "kind")])
+            edges = np.flatnonzero((np.diff(cells, axis=0) != 0).any(1)) + 1
+            for lo, hi in zip([0, *edges], [*edges, len(batch)]):
+                if lo == hi:
+                    continue
+                rows, own = batch.slice(lo, hi - lo), tuple(cells[lo][:2])
+                if own != cell:
+                    cell, held, table = own, [], None
+                if cells[lo][2] == _FOLLOWS:
+                    held.append(rows)
+                    continue
+                if not held:
+                    continue
+                if table is None:
+                    flat = lambda c: np.concatenate([h[c].flatten().to_numpy(zero_copy_only=False) for h in held])
+                    firsts = np.concatenate([h["id"].to_numpy() for h in held])
+                    ends = np.cumsum(np.concatenate([pc.list_value_length(h["codes"]).to_numpy() for h in held]))
+                    codes, places = np.unique(flat("codes"), return_inverse=True)
+                    order = np.argsort(firsts)
+                    table = firsts[order], np.r_[0, ends][order], ends[order], codes, places, flat("n")
+                    held = held[:1]
+                yield from _scored(rows, *table, k)
+
+    n = blocks * parts
+    cells = rows.repartition(n, "block", "part").sortWithinPartitions("block", "part", "kind")
+    found = cells.mapInArrow(score, "id long, codes array<int>, scores array<bigint>")
+    ranked = F.flatten(F.collect_list(F.transform(F.arrays_zip("scores", "codes"), lambda x: F.struct((-x["scores"]).alias("s"), x["codes"].alias("b")))))
+    return found.groupBy("id").agg(F.slice(F.sort_array(ranked), 1, k)["b"].alias("predicted"))
+
+
+def _scored(
+    steps: pa.RecordBatch, firsts: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray, places: np.ndarray, counts: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """The k best followers of each step among ``codes``; those of ``firsts[i]`` lie at ``starts[i]`` to ``ends[i]``."""
+    ids, best, scores = [], [], []
+    for number, asked in zip(steps["id"].to_pylist(), steps["codes"].to_pylist()):
+        at = np.searchsorted(firsts, asked)
+        at = [i for i, a in zip(at, asked) if i < len(firsts) and firsts[i] == a]
+        if not at:
+            continue
+        total = np.zeros(len(codes), np.int64)
+        for i in at:
+            total[places[starts[i] : ends[i]]] += counts[starts[i] : ends[i]]  # a follower is listed once
+        some = np.flatnonzero(total)
+        chosen = some[_best_of(codes[some], total[some], k)]
+        ids.append(number)
+        best.append(codes[chosen])
+        scores.append(total[chosen])
+    if ids:
+        offsets = pa.array(np.cumsum([0, *map(len, best)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x), kind)) for x, kind in ((best, pa.int32()), (scores, pa.int64()))]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *lists], ["id", "codes", "scores"])
+
+
 def next_visit_baseline(spark: SparkSession, tables: str, k: int = 30) -> DataFrame:
     """For each step of a test patient, the k codes that most often followed its codes in training histories."""
     seqs = read_table(spark, tables, "visit_sequences").select("patient_key", "split", "tokens")
@@ -28,10 +120,11 @@ def next_visit_baseline(spark: SparkSession, tables: str, k: int = 30) -> DataFr
     pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
     test = _transitions(seqs.where("split = 'test'"))
     place = ["patient_key", "step_no"]
-    scores = test.select(*place, F.explode("earlier").alias("a")).join(spark.read.parquet(path), "a").groupBy(*place, "b").agg(F.sum("n").alias("score"))
-    best = Window.partitionBy(*place).orderBy(F.desc("score"), "b")
-    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    predicted = ranked.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("rank", "b")))["b"].alias("predicted"))
+    steps = work_path(spark, "steps")
+    asked = test.groupBy(*place).agg(F.flatten(F.collect_list("earlier")).alias("codes"))
+    asked.withColumn("id", F.monotonically_increasing_id()).write.parquet(steps)
+    asked = spark.read.parquet(steps)
+    predicted = asked.join(best_followers(asked.select("id", "codes"), spark.read.parquet(path), k), "id").select(*place, "predicted")
     predicted = test.select(*place, "later").join(predicted, place, "left").withColumn("predicted", F.coalesce("predicted", F.array().cast("array<int>")))
     return predicted.select(
         *place, "predicted", F.size("later").alias("n_actual"), F.size(F.array_intersect("later", "predicted")).alias("n_hits")

@@ -97,3 +97,19 @@ def test_outcome_baseline_reaches_the_optimum(spark, tmp_path):
     assert set(got) == set(range(300, n)) and got[350].outcome is None
     for i, r in got.items():
         assert r.probability == pytest.approx(1 / (1 + np.exp(-(w[0] + has[i] @ w[1:]))), rel=1e-4)
+
+
+def test_followers_are_ranked_over_all_blocks(spark):
+    rng = np.random.default_rng(8)
+    pairs = {(int(a), int(b)): int(n) for a, b, n in zip(rng.integers(0, 30, 500), rng.integers(0, 40, 500), rng.integers(1, 4, 500))}
+    asked = {i: [int(a) for a in rng.integers(0, 33, rng.integers(0, 5))] for i in range(200)}
+    follows = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "a int, b int, n long")
+    got = bj.best_followers(spark.createDataFrame(list(asked.items()), "id long, codes array<int>"), follows, k=6, block_pairs=60, part_steps=50)
+    expected = {}
+    for i, codes in asked.items():
+        score = {}
+        for (a, b), n in pairs.items():
+            score[b] = score.get(b, 0) + n * codes.count(a)
+        best = sorted((b for b in score if score[b]), key=lambda b: (-score[b], b))[:6]
+        expected |= {i: best} if best else {}
+    assert {r.id: r.predicted for r in got.collect()} == expected
