@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,17 +166,21 @@ def outcome_baseline(spark: SparkSession, tables: str, penalty: float = 0.005, o
     keys = ["patient_key", "split", "shard"]
     labels = read_table(spark, tables, "sequence_labels").select(*keys, "outcome").dropDuplicates(keys)
     vocab = read_table(spark, tables, "seed_vocabulary").orderBy("token_id").collect()  # the saved vocabulary has a fixed size
-    ids = F.transform(F.array_compact(F.flatten(F.array_compact("tokens"))), lambda x: x.cast("string"))
+    size, place = len(vocab), {r["token_id"]: i for i, r in enumerate(vocab)}
+    present = lambda ids: sorted({place[i] for i in ids or () if i in place})
+    features = F.udf(lambda ids: SparseVector(size, [(i, 1.0) for i in present(ids)]), VectorUDT())
+    ids = F.array_distinct(F.array_compact(F.flatten(F.array_compact("tokens"))))
     seqs = read_table(spark, tables, "visit_sequences").select(*keys, ids.alias("codes")).join(labels, keys, "left")
-    counter = CountVectorizerModel.from_vocabulary([str(r["token_id"]) for r in vocab], "codes", "features").setBinary(True)
-    seqs = counter.transform(seqs)
-    train = seqs.where("split = 'train' and outcome is not null").select("features", F.col("outcome").cast("double").alias("label"))
+    train = seqs.where("split = 'train' and outcome is not null").select(features("codes").alias("features"), F.col("outcome").cast("double").alias("label"))
     if train.select("label").distinct().count() < 2:
         raise ValueError("the training sequences need outcomes of both kinds")
     # The library's penalty is half of regParam times the squares.
     fit = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, tol=1e-12, maxIter=1000)
     model = fit.fit(train)
-    weights = [(None, float(model.intercept))] + [(r["token"], float(w)) for r, w in zip(vocab, model.coefficients.toArray())]
+    intercept, learned = float(model.intercept), [float(w) for w in model.coefficients.toArray()]
+    weights = [(None, intercept)] + [(r["token"], w) for r, w in zip(vocab, learned)]
     spark.createDataFrame(weights, "token string, weight double").write.parquet(out or work_path(spark, "outcome-weights"))
-    scored = model.transform(seqs.where("split in ('valid', 'test')"))
-    return scored.select("patient_key", "split", "outcome", vector_to_array("probability")[1].alias("probability"))
+    # The result holds the learned numbers alone, so that it can be computed wherever and whenever it is asked for.
+    probability = F.udf(lambda ids: float(1 / (1 + np.exp(-intercept - sum(learned[i] for i in present(ids))))), "double")
+    scored = seqs.where("split in ('valid', 'test')")
+    return scored.select("patient_key", "split", "outcome", probability("codes").alias("probability"))

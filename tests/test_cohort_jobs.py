@@ -113,3 +113,14 @@ def test_followers_are_ranked_over_all_blocks(spark):
         best = sorted((b for b in score if score[b]), key=lambda b: (-score[b], b))[:6]
         expected |= {i: best} if best else {}
     assert {r.id: r.predicted for r in got.collect()} == expected
+
+
+def test_a_patient_without_history_has_the_base_probability(spark, tmp_path):
+    seqs = [(i, "train", 1, [[i % 2]]) for i in range(20)] + [(20, "test", 1, None), (21, "test", 1, [])]
+    spark.createDataFrame(seqs, "patient_key long, split string, shard int, tokens array<array<int>>").write.parquet(f"{tmp_path}/visit_sequences.parquet")
+    labels = [(i, "train", 1, int(i % 2 or i < 4)) for i in range(20)]
+    spark.createDataFrame(labels, "patient_key long, split string, shard int, outcome int").write.parquet(f"{tmp_path}/sequence_labels.parquet")
+    spark.createDataFrame([("a", 0), ("b", 1)], "token string, token_id int").write.parquet(f"{tmp_path}/seed_vocabulary.parquet")
+    got = {r.patient_key: r.probability for r in bj.outcome_baseline(spark, str(tmp_path), out=f"{tmp_path}/weights").collect()}
+    base = spark.read.parquet(f"{tmp_path}/weights").where("token is null").first()["weight"]
+    assert got == {20: pytest.approx(1 / (1 + np.exp(-base))), 21: pytest.approx(1 / (1 + np.exp(-base)))}
