@@ -33,6 +33,9 @@ from seqkiln.operators import sequences as sq
 from seqkiln.operators.events import FEED, EventColumns
 from seqkiln.operators.joins import join_lookup
 
+# Files that a micro-batch reads, in as many tasks: each micro-batch has a fixed cost, so a backlog must not take one per file.
+FILES_PER_BATCH = 256
+
 EVENT_COLUMNS = ["patient_key", "service_day", "code", "code_system"]
 
 
@@ -215,7 +218,7 @@ def run_stream(
     seed_vocab: DataFrame,
     root: str,
     keep_sequences: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamPaths:
     """Run the encoding stream over everything in ``landing`` (``availableNow``) and stop.
 
