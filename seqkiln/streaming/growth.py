@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seqkiln.functions.days import day_number
 from seqkiln.operators.events import FEED, EventColumns
+from seqkiln.streaming.incremental import FILES_PER_BATCH
 
 
 def first_days(feed: DataFrame, cols: EventColumns = FEED) -> DataFrame:
@@ -35,7 +36,7 @@ def store_first_days(root: str):
     return handle
 
 
-def run_growth_stream(spark: SparkSession, landing: str, feed_schema: str, root: str, files_per_batch: int = 1) -> None:
+def run_growth_stream(spark: SparkSession, landing: str, feed_schema: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Read everything that has arrived in ``landing`` and stop; a rerun with the same ``root`` resumes."""
     stream = spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (

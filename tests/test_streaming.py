@@ -158,3 +158,12 @@ def test_vocabulary_growth_has_a_row_for_every_day(spark, scratch):
     del ARRIVALS[-2:]
     assert before == [(2, 4), (1, 5), (1, 6), (2, 8), (0, 8)]
     assert after == [(1, 3, 5), (2, 0, 5), (3, 1, 6), (4, 2, 8), (9, 0, 8)]
+
+
+def test_a_backlog_is_read_in_one_micro_batch(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "growth")
+    os.makedirs(landing)
+    for i in range(4):
+        _write_day(spark, landing, i)
+    growth.run_growth_stream(spark, landing, FEED_SCHEMA, root)
+    assert [d for d in os.listdir(f"{root}/first_days") if d.startswith("batch_id=")] == ["batch_id=0"]
