@@ -167,3 +167,12 @@ def test_a_backlog_is_read_in_one_micro_batch(spark, scratch):
         _write_day(spark, landing, i)
     growth.run_growth_stream(spark, landing, FEED_SCHEMA, root)
     assert [d for d in os.listdir(f"{root}/first_days") if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_a_backlog_of_events_is_read_in_one_micro_batch(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
+    os.makedirs(landing)
+    for i in range(4):
+        _write_day(spark, landing, i)
+    paths = inc.run_stream(spark, landing, FEED_SCHEMA, spark.createDataFrame(SEED, "token string, token_id int"), root)
+    assert [d for d in os.listdir(paths.arrivals) if d.startswith("batch_id=")] == ["batch_id=0"]
