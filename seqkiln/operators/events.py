@@ -98,15 +98,17 @@ def with_step(df: DataFrame, cols: EventColumns = FEED, out: str = "t") -> DataF
     return df.withColumn(out, round_step(F.col(cols.time)))
 
 
-def distinct_step_events(clean: DataFrame, cols: EventColumns = FEED, t: str = "t") -> DataFrame:
+def distinct_step_events(clean: DataFrame, cols: EventColumns = FEED, t: str = "t", partitions: int | None = None) -> DataFrame:
     """Distinct events with their whole step ``t``, hash-partitioned on (entity, step).
 
     Partitioning on the step as well as the entity spreads a patient with a very long
     history over many tasks.  The de-duplication and the per-step baskets share this one
     exchange; only one row per (entity, step) moves again when histories are nested.
+    ``partitions`` is their number, by default the session's.
     """
     stepped = with_step(clean.select(*cols.event_key), cols, t)
-    return stepped.repartition(cols.entity, t).distinct()
+    keys = (cols.entity, t)
+    return (stepped.repartition(partitions, *keys) if partitions else stepped.repartition(*keys)).distinct()
 
 
 def clean_distinct_events(raw: DataFrame, cols: EventColumns = FEED) -> DataFrame:

@@ -59,12 +59,13 @@ def time_since_first(steps: DataFrame, cols: EventColumns = FEED, t: str = "t")
     return steps.select(cols.entity, t, (F.col(t) - F.min(t).over(w)).cast("long").alias("offset"))
 
 
-def nest_sequences(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t", min_steps: int = 0) -> DataFrame:
+def nest_sequences(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t", min_steps: int = 0, partitions: int | None = None) -> DataFrame:
     """One row per entity: ``n_steps, times, tokens, gaps`` in time order.
 
     Entities with fewer than ``min_steps`` steps are dropped after nesting, which needs
-    no extra join.
+    no extra join.  ``partitions`` is the number of tasks that nest, by default the session's.
     """
+    baskets = baskets.repartition(partitions, cols.entity) if partitions else baskets
     nested = baskets.groupBy(cols.entity).agg(
         F.sort_array(F.collect_list(F.struct(F.col(t).alias("t"), F.col("basket")))).alias("_steps")
     )
@@ -80,8 +81,9 @@ def nest_sequences(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t",
     return out
 
 
-def step_table(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t", min_steps: int = 0) -> DataFrame:
+def step_table(baskets: DataFrame, cols: EventColumns = FEED, t: str = "t", min_steps: int = 0, partitions: int | None = None) -> DataFrame:
     """Flat form: ``entity, step_no, t, basket, gap`` for entities with at least ``min_steps`` steps."""
+    baskets = baskets.repartition(partitions, cols.entity) if partitions else baskets
     w = Window.partitionBy(cols.entity).orderBy(t)
     flat = baskets.select(
         cols.entity,

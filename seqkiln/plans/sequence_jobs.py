@@ -23,7 +23,7 @@ from seqkiln.operators import sequences as sq
 from seqkiln.operators import vocab as vc
 from seqkiln.operators.events import FEED
 from seqkiln.operators.joins import join_lookup
-from seqkiln.session import work_path
+from seqkiln.session import partitions_for, work_path
 from seqkiln.sources.tables import read_table, write_table
 
 FEED_TABLE = "encounter_codes"
@@ -54,9 +54,14 @@ def _clean_distinct(spark: SparkSession, tables: str) -> DataFrame:
     return ev.clean_distinct_events(_feed(spark, tables))
 
 
-def _distinct_feed(spark: SparkSession, tables: str) -> DataFrame:
+def distinct_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Clean distinct events with their step, partitioned on (patient, step)."""
-    return ev.distinct_step_events(ev.clean_events(_feed(spark, tables)))
+    return ev.distinct_step_events(ev.clean_events(_feed(spark, tables)), partitions=feed_partitions(spark, tables))
+
+
+def feed_partitions(spark: SparkSession, tables: str) -> int | None:
+    """Partitions that the feed's events need; the row count comes from the file footers."""
+    return partitions_for(spark, _feed(spark, tables).count())
 
 
 # ---------------------------------------------------------------------------- columns
@@ -296,7 +301,7 @@ def _encoded_steps(
     vocabulary pass and the sequence pass share one scan and one shuffle; the caller
     unpersists them with :func:`_release` once its output is written.
     """
-    events = _distinct_feed(spark, tables)
+    events = distinct_feed(spark, tables)
     if persist:
         events = events.persist()
     vocab_path = vocab_out or work_path(spark, "vocabulary")
@@ -307,7 +312,7 @@ def _encoded_steps(
 
 def _release(spark: SparkSession, tables: str) -> None:
     """Drop the persisted events of :func:`_encoded_steps`."""
-    _distinct_feed(spark, tables).unpersist()
+    distinct_feed(spark, tables).unpersist()
 
 
 def step_baskets(spark: SparkSession, tables: str) -> DataFrame:
@@ -332,7 +337,7 @@ STEP_BASKETS_SQL = f"WITH {BASKETS_CTE} SELECT patient_key, t, basket FROM baske
 def entity_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Each patient's baskets nested in time order, no minimum length."""
     encoded, _ = _encoded_steps(spark, tables)
-    return sq.nest_sequences(sq.step_baskets(encoded)).select("patient_key", "times", "tokens")
+    return sq.nest_sequences(sq.step_baskets(encoded), partitions=feed_partitions(spark, tables)).select("patient_key", "times", "tokens")
 
 
 ENTITY_SEQUENCES_SQL = f"""
@@ -455,7 +460,7 @@ def build_sequences(spark: SparkSession, tables: str, min_steps: int = 4, out: s
     base = out or work_path(spark, "build")
     try:
         encoded, _ = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
-        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables)).select(*SEQUENCE_COLUMNS)
         write_table(seqs, f"{base}/sequences")
     finally:
         _release(spark, tables)
@@ -473,7 +478,7 @@ FROM gapped GROUP BY patient_key HAVING count(*) >= 4
 def step_table(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
     """Flat per-step form of the kept patients' histories."""
     encoded, _ = _encoded_steps(spark, tables)
-    return sq.step_table(sq.step_baskets(encoded), min_steps=min_steps)
+    return sq.step_table(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables))
 
 
 STEP_TABLE_SQL = f"WITH {BASKETS_CTE} SELECT patient_key, step_no, t, basket, gap FROM gapped WHERE n >= 4"
@@ -482,8 +487,8 @@ STEP_TABLE_SQL = f"WITH {BASKETS_CTE} SELECT patient_key, step_no, t, basket, ga
 def build_heldout_sequences(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
     """Sequences encoded against the saved vocabulary, which is not grown; unknown codes dropped."""
     seed = read_table(spark, tables, SEED_VOCABULARY)
-    encoded = vc.encode_tokens(_distinct_feed(spark, tables), seed, how="inner")
-    return sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
+    encoded = vc.encode_tokens(distinct_feed(spark, tables), seed, how="inner")
+    return sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables)).select(*SEQUENCE_COLUMNS)
 
 
 BUILD_HELDOUT_SEQUENCES_SQL = f"""
@@ -575,7 +580,7 @@ def build_sharded_sequences(
     base = f"{out.rstrip('/')}/build-{uuid.uuid4().hex[:12]}" if out else work_path(spark, "sharded")
     try:
         encoded, vocab = _encoded_steps(spark, tables, vocab_out=f"{base}/vocabulary", persist=True)
-        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps).select(*SEQUENCE_COLUMNS)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables)).select(*SEQUENCE_COLUMNS)
         counts = encoded.groupBy("patient_key").agg(F.count(F.lit(1)).alias("n_events"))
         kept_counts = counts.join(seqs.select("patient_key"), "patient_key", "left_semi")
         sharded = seqs.join(assign_shards(kept_counts, rows_per_shard), "patient_key")

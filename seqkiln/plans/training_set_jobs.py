@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqkiln.functions.ranking import with_dense_position
-from seqkiln.operators import events as ev
 from seqkiln.operators import sequences as sq
 from seqkiln.operators import vocab as vc
 from seqkiln.operators.joins import join_lookup
-from seqkiln.plans.sequence_jobs import CLEAN_EVENTS_CTE, FEED_TABLE, SEQUENCE_COLUMNS
+from seqkiln.plans.sequence_jobs import CLEAN_EVENTS_CTE, SEQUENCE_COLUMNS, distinct_feed, feed_partitions
 from seqkiln.session import work_path
 from seqkiln.sources.shards import write_shards
 from seqkiln.sources.tables import read_table, write_table
@@ -44,12 +43,12 @@ def refresh_training_set(
     """
     base = out or work_path(spark, "training-set")
     earlier = read_table(spark, tables, "visit_sequences").select("patient_key", F.col("split").alias("_split"))
-    events = ev.distinct_step_events(ev.clean_events(read_table(spark, tables, FEED_TABLE))).persist()
+    events = distinct_feed(spark, tables).persist()
     try:
         placed = join_lookup(events, earlier, "patient_key", "left").withColumn("split", F.coalesce("_split", F.lit("train")))
         write_table(vc.build_vocabulary(placed.where("split = 'train'")), f"{base}/vocabulary")
         encoded = vc.encode_tokens(events, spark.read.parquet(f"{base}/vocabulary"), how="inner")
-        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables))
         seqs = join_lookup(seqs, earlier, "patient_key", "left").withColumn("split", F.coalesce("_split", F.lit("train"))).drop("_split")
         path = work_path(spark, "sequences")
         seqs.write.parquet(path)
@@ -84,7 +83,7 @@ def code_note_sequences(spark: SparkSession, tables: str, min_steps: int = 4, ou
     Writes ``vocabulary`` and ``sequences``.
     """
     base = out or work_path(spark, "code-note-sequences")
-    events = ev.distinct_step_events(ev.clean_events(read_table(spark, tables, FEED_TABLE)))
+    events = distinct_feed(spark, tables)
     notes = read_table(spark, tables, "clinical_notes").select("note_id", "patient_key", "note_type", "written_at")
     notes = notes.where("patient_key is not null and note_type <> ''").dropDuplicates(["note_id"])
     written = F.unix_date(F.to_date("written_at")).cast("long")
@@ -94,7 +93,7 @@ def code_note_sequences(spark: SparkSession, tables: str, min_steps: int = 4, ou
     try:
         write_table(vc.build_vocabulary(items), f"{base}/vocabulary")
         encoded = vc.encode_tokens(items, spark.read.parquet(f"{base}/vocabulary"), how="inner")
-        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps)
+        seqs = sq.nest_sequences(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables))
         write_table(seqs.select(*SEQUENCE_COLUMNS), f"{base}/sequences")
     finally:
         items.unpersist()

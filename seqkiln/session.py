@@ -53,6 +53,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Rows of a shuffle that one task should get at most; few enough to be sorted and grouped in a task's memory.
+PARTITION_ROWS = 1_000_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """How many partitions ``rows`` rows need, or None if the session's setting is enough (adaptive execution may then merge them)."""
+    needed = -(-rows // PARTITION_ROWS)
+    return needed if needed > shuffle_partitions(spark) else None
+
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
