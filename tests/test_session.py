@@ -1,10 +1,22 @@
-"""Shuffle files go once a step is written."""
+"""Work shared out by row count, and shuffle files that go once a step is written."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from seqkiln import session
+from seqkiln.plans import sequence_jobs as sj
+from tests.conftest import tables_dir
+
+
+def test_partitions_grow_with_the_feed(spark, monkeypatch):
+    assert session.partitions_for(spark, 8 * session.PARTITION_ROWS) is None
+    assert session.partitions_for(spark, 20 * session.PARTITION_ROWS + 1) == 21
+    few = sj.entity_sequences(spark, tables_dir()).agg(F.sum(F.hash("patient_key", "times", "tokens"))).first()
+    monkeypatch.setattr(session, "PARTITION_ROWS", 2_000)
+    rows = spark.read.parquet(f"{tables_dir()}/encounter_codes.parquet").count()
+    assert sj.distinct_feed(spark, tables_dir()).rdd.getNumPartitions() == -(-rows // 2_000)
+    assert sj.entity_sequences(spark, tables_dir()).agg(F.sum(F.hash("patient_key", "times", "tokens"))).first() == few
 
 
 def test_written_steps_leave_no_shuffle_files(spark, tmp_path):
