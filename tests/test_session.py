@@ -29,3 +29,11 @@ def test_written_steps_leave_no_shuffle_files(spark, tmp_path):
     shuffles = lambda names: {n.split("_")[1] for n in names}
     assert spark.conf.get(session.SHUFFLE_CLEANUP) == "false"
     assert len(shuffles(files()) - shuffles(before)) <= 1  # that of the count alone
+
+
+def test_heldout_sequences_do_not_depend_on_partitions(spark, monkeypatch):
+    total = lambda: sj.build_heldout_sequences(spark, tables_dir()).agg(F.sum(F.hash("patient_key", "times", "tokens", "gaps"))).first()
+    few = total()
+    monkeypatch.setattr(session, "PARTITION_ROWS", 2_000)
+    nested = sj.build_heldout_sequences(spark, tables_dir())
+    assert nested.rdd.getNumPartitions() > 8 and total() == few
