@@ -476,9 +476,14 @@ FROM gapped GROUP BY patient_key HAVING count(*) >= 4
 
 
 def step_table(spark: SparkSession, tables: str, min_steps: int = 4) -> DataFrame:
-    """Flat per-step form of the kept patients' histories."""
-    encoded, _ = _encoded_steps(spark, tables)
-    return sq.step_table(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables))
+    """Flat per-step form of the kept patients' histories, saved as a table."""
+    path = work_path(spark, "step-table")
+    try:
+        encoded, _ = _encoded_steps(spark, tables, persist=True)
+        write_table(sq.step_table(sq.step_baskets(encoded), min_steps=min_steps, partitions=feed_partitions(spark, tables)), path)
+    finally:
+        _release(spark, tables)
+    return spark.read.parquet(path)
 
 
 STEP_TABLE_SQL = f"WITH {BASKETS_CTE} SELECT patient_key, step_no, t, basket, gap FROM gapped WHERE n >= 4"

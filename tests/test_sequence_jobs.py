@@ -133,3 +133,8 @@ def test_small_chunks_match_sql(spark):
 
 def test_data_root_is_set():
     assert os.path.isdir(DATA_ROOT)
+
+
+def test_step_table_is_stored_so_that_the_feed_is_cleaned_once(spark):
+    stored = sj.step_table(spark, tables_dir())
+    assert stored.inputFiles() and not any("encounter_codes" in f for f in stored.inputFiles())
