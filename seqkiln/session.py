@@ -54,13 +54,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 # Rows of a shuffle that one task should get at most; few enough to be sorted and grouped in a task's memory.
-PARTITION_ROWS = 1_000_000
+PARTITION_ROWS = 250_000
+_FEW_PARTITIONS = 8
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int | None:
-    """How many partitions ``rows`` rows need, or None if the session's setting is enough (adaptive execution may then merge them)."""
+    """How many partitions ``rows`` rows need, or None if so few that the session's setting will do.
+
+    Adaptive execution merges partitions of the session's number by their compressed size, which can leave millions of
+    rows to a task; it does not merge a number that is asked for.
+    """
     needed = -(-rows // PARTITION_ROWS)
-    return needed if needed > shuffle_partitions(spark) else None
+    return needed if needed > min(_FEW_PARTITIONS, shuffle_partitions(spark)) else None
 
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -19,6 +19,15 @@ def test_partitions_grow_with_the_feed(spark, monkeypatch):
     assert sj.entity_sequences(spark, tables_dir()).agg(F.sum(F.hash("patient_key", "times", "tokens"))).first() == few
 
 
+def test_a_task_gets_few_events_whatever_the_session_setting(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert session.partitions_for(spark, 8 * session.PARTITION_ROWS) is None
+        assert session.partitions_for(spark, 100 * session.PARTITION_ROWS) == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_written_steps_leave_no_shuffle_files(spark, tmp_path):
     files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
         spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
