@@ -46,3 +46,13 @@ def test_heldout_sequences_do_not_depend_on_partitions(spark, monkeypatch):
     monkeypatch.setattr(session, "PARTITION_ROWS", 2_000)
     nested = sj.build_heldout_sequences(spark, tables_dir())
     assert nested.rdd.getNumPartitions() > 8 and total() == few
+
+
+def test_histories_are_nested_in_tasks_of_few_events(spark, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 2_000)
+    rows = spark.read.parquet(f"{tables_dir()}/encounter_codes.parquet").count()
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert sj.entity_sequences(spark, tables_dir()).rdd.getNumPartitions() == -(-rows // 2_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
