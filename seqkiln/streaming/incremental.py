@@ -181,13 +181,16 @@ def encode_arrivals(
     if not _exists(spark, paths.arrivals):
         return
     arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(paths.arrivals).where(F.col("batch_id") > done)
-    last_batch = arrivals.agg(F.max("batch_id")).first()[0]
+    first_batch, last_batch = arrivals.agg(F.min("batch_id"), F.max("batch_id")).first()
     if last_batch is None:
         return
     run = uuid.uuid4().hex
     touched = [r[0] for r in arrivals.select(_bucket(buckets)).distinct().collect()]  # at most one row per bucket
     earlier_events = _of_runs(spark, paths.events, EVENTS_SCHEMA, runs).where(F.col("bucket").isin(touched))
-    new, old = earliest_arrivals(arrivals).alias("new"), earlier_events.alias("old")
+    # Within one micro-batch every event is stored once already.
+    once = first_batch == last_batch
+    arrived = arrivals.select(*EVENT_COLUMNS, "batch_day") if once else earliest_arrivals(arrivals)
+    new, old = arrived.alias("new"), earlier_events.alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in EVENT_COLUMNS]
     new_events = new.join(old, same, "left_anti").persist()
     try:
@@ -253,7 +256,10 @@ def vocabulary_version(spark: SparkSession, seed_vocab: DataFrame, paths: Stream
 
 def current_sequences(spark: SparkSession, paths: StreamPaths, min_steps: int = 4) -> DataFrame:
     """Each entity's latest sequence (the update from the last finished run that touched it)."""
-    updates = _of_runs(spark, paths.sequence_updates, UPDATES_SCHEMA, finished_runs(spark, paths))
+    runs = finished_runs(spark, paths)
+    updates = _of_runs(spark, paths.sequence_updates, UPDATES_SCHEMA, runs)
+    if len(runs) == 1:  # a run has one row per entity
+        return updates.select("patient_key", "n_steps", "times", "tokens", "gaps").where(F.col("n_steps") >= min_steps)
     latest = updates.groupBy("patient_key").agg(F.max_by(F.struct("n_steps", "times", "tokens", "gaps"), "last_batch").alias("s"))
     out = latest.select("patient_key", "s.n_steps", "s.times", "s.tokens", "s.gaps")
     return out.where(F.col("n_steps") >= min_steps)

@@ -176,3 +176,13 @@ def test_a_backlog_of_events_is_read_in_one_micro_batch(spark, scratch):
         _write_day(spark, landing, i)
     paths = inc.run_stream(spark, landing, FEED_SCHEMA, spark.createDataFrame(SEED, "token string, token_id int"), root)
     assert [d for d in os.listdir(paths.arrivals) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_sequences_of_a_single_run_are_read_as_they_are(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    _write_day(spark, landing, 3)
+    paths = inc.run_stream(spark, landing, FEED_SCHEMA, spark.createDataFrame(SEED, "token string, token_id int"), root, keep_sequences=True)
+    seqs = inc.current_sequences(spark, paths)
+    assert [(r.patient_key, r.n_steps) for r in seqs.collect()] == [(6, 5)]
+    assert "Exchange" not in seqs._jdf.queryExecution().executedPlan().toString()
